@@ -16,8 +16,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ONE = "_one_group"
+_ORDERED_NUMBERS = (
+    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def _cumulative_by_range(
+    df: DataFrame, group: list[str], value_col: str, count_col: str, out_col: str, b: int
+) -> DataFrame:
+    """Running sums for any orderable value (text included) by range partitioning.
+
+    Range partitioning on (group, value) gives partitions whose ids increase
+    with the key, so a partition id is a bucket in key order; each bucket's
+    offset comes from a small table of bucket totals.
+    """
+    x = df.repartitionByRange(b, *[F.col(g) for g in group], F.col(value_col)).withColumn(
+        "_bucket", F.spark_partition_id()
+    )
+    totals = x.groupBy(*group, "_bucket").agg(F.sum(count_col).alias("_total"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    x = x.join(offsets, on=[*group, "_bucket"], how="inner")
+    w = Window.partitionBy(*group, "_bucket").orderBy(value_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = x.withColumn(out_col, F.col("_offset") + F.sum(count_col).over(w)).drop("_bucket", "_offset")
+    return out.drop(_ONE) if _ONE in out.columns else out
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -43,6 +69,9 @@ def cumulative_counts(
         df = df.withColumn(_ONE, F.lit(0))
         group = [_ONE]
     b = _buckets(df, buckets)
+    numeric = isinstance(df.schema[value_col].dataType, _ORDERED_NUMBERS)
+    if b > 1 and not numeric:
+        return _cumulative_by_range(df, group, value_col, count_col, out_col, b)
     if b <= 1:
         w = Window.partitionBy(*group).orderBy(value_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         out = df.withColumn(out_col, F.sum(count_col).over(w))
