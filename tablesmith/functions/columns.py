@@ -83,7 +83,7 @@ def to_number(df: DataFrame, name: str) -> Column:
         return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
     if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
         return (
-            F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
             / 1e6
         )
     return clean_double(df, name)

@@ -18,7 +18,7 @@ from tablesmith.functions.columns import (
     shared_other_columns,
 )
 from tablesmith.functions.stats import grade, ks_p_value
-from tablesmith.operators.ranks import cumulative_counts, exact_quantile
+from tablesmith.operators.ranks import auto_buckets, cumulative_counts, exact_quantile
 
 CANDIDATE = "candidate_id"
 
@@ -39,7 +39,7 @@ def text_long(df: DataFrame, cols: list[str], id_cols: list[str]) -> DataFrame:
     return wide.unpivot(id_cols, cols, "column_name", "value").filter(F.col("value").isNotNull())
 
 
-def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
+def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, buckets: int | None = None) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test per candidate and shared numeric column.
 
     D is exact. Both sides are reduced to distinct (column, value, count) rows;
@@ -47,8 +47,11 @@ def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
     value points, and each candidate's running count S(x) over its own
     points. Between two consecutive synthetic values S is constant and R only
     grows, so the largest gap is found at synthetic points: |R(x) - S(x)| and
-    |R(x-) - S(x-)|. Real values are never copied per candidate.
+    |R(x-) - S(x-)|. Real values are never copied per candidate. ``buckets``
+    splits each running sum into that many ranges (default: one per two
+    million input rows).
     """
+    b = buckets or auto_buckets(real, syn)
     cols = shared_numeric_columns(real, syn, exclude=(by,))
     rl = numeric_long(real, cols, [])
     sl = numeric_long(syn, cols, [by])
@@ -62,9 +65,9 @@ def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.sum("rc").alias("rc"))
     )
-    points = cumulative_counts(points, ["column_name"], "value", "rc", "r_cum")
+    points = cumulative_counts(points, ["column_name"], "value", "rc", "r_cum", b)
     x = sc.join(points, on=["column_name", "value"], how="inner")
-    x = cumulative_counts(x, [by, "column_name"], "value", "sc", "s_cum")
+    x = cumulative_counts(x, [by, "column_name"], "value", "sc", "s_cum", b)
     x = x.join(n_real, on="column_name", how="inner").join(n_syn, on=[by, "column_name"], how="inner")
     fr = F.col("r_cum") / F.col("n_real")
     fr_before = (F.col("r_cum") - F.col("rc")) / F.col("n_real")
@@ -222,7 +225,7 @@ def correlation_similarity(real: DataFrame, syn: DataFrame, by: str = CANDIDATE)
     return agg.select(by, sim.cast("double").alias("similarity"), mad.cast("double").alias("mean_abs_difference"))
 
 
-def numeric_drift(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
+def numeric_drift(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, buckets: int | None = None) -> DataFrame:
     """Per candidate and shared numeric column: both sides' mean and sample deviation, and the
     absolute differences of mean, deviation and exact median."""
     cols = shared_numeric_columns(real, syn, exclude=(by,))
@@ -230,8 +233,9 @@ def numeric_drift(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataF
     sl = numeric_long(syn, cols, [by])
     rm = rl.groupBy("column_name").agg(F.avg("value").alias("real_mean"), F.stddev_samp("value").alias("real_std"))
     sm = sl.groupBy(by, "column_name").agg(F.avg("value").alias("syn_mean"), F.stddev_samp("value").alias("syn_std"))
-    rmed = exact_quantile(rl, ["column_name"], "value", 0.5, "real_median")
-    smed = exact_quantile(sl, [by, "column_name"], "value", 0.5, "syn_median")
+    b = buckets or auto_buckets(real, syn)
+    rmed = exact_quantile(rl, ["column_name"], "value", 0.5, "real_median", b)
+    smed = exact_quantile(sl, [by, "column_name"], "value", 0.5, "syn_median", b)
     x = (
         sm.join(rm, on="column_name", how="inner")
         .join(smed, on=[by, "column_name"], how="left")

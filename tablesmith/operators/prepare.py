@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import missing, numeric_columns, shared_numeric_columns
-from tablesmith.operators.ranks import cumulative_counts
+from tablesmith.operators.ranks import auto_buckets, cumulative_counts
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def lowest_hash_flag(df: DataFrame, n: int, key: Sequence[Column], seed: int, fl
     """
     x = df.withColumn("_h", _hash(seed, key))
     counts = x.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = cumulative_counts(counts, [], "_h", "_c", "_cum")
+    ranked = cumulative_counts(counts, [], "_h", "_c", "_cum", auto_buckets(df))
     edge = ranked.filter(F.col("_cum") >= F.lit(n)).agg(F.min_by(F.struct("_h", "_cum", "_c"), F.col("_h")).alias("e")).first()["e"]
     if edge is None:
         return x.withColumn(flag, F.lit(True)).drop("_h")
@@ -117,7 +117,7 @@ def encode_labels(real: DataFrame, syn: DataFrame, cols: Sequence[str] | None =
         return wide.unpivot([], cols, "column_name", "value")
 
     distinct = texts(real).unionByName(texts(syn)).distinct().withColumn("_one", F.lit(1))
-    ranked = cumulative_counts(distinct, ["column_name"], "value", "_one", "_cum")
+    ranked = cumulative_counts(distinct, ["column_name"], "value", "_one", "_cum", auto_buckets(real, syn))
     return ranked.select("column_name", "value", (F.col("_cum") - 1).cast("bigint").alias("code"))
 
 

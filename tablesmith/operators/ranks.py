@@ -46,6 +46,16 @@ def _cumulative_by_range(
     return out.drop(_ONE) if _ONE in out.columns else out
 
 
+ROWS_PER_BUCKET = 2_000_000
+
+
+def auto_buckets(*inputs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Bucket count for running sums over data derived from ``inputs``: one bucket per
+    ``rows_per_bucket`` input rows, so one task never sorts more than that many."""
+    rows = sum(df.count() for df in inputs)
+    return max(1, -(-rows // rows_per_bucket))
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets is not None:
         return max(1, int(buckets))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tablesmith.functions.columns import count_if, is_floating, missing
+from tablesmith.operators.ranks import auto_buckets
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def descents(df: DataFrame, column: str, order_cols: Sequence[str], buckets: int
     boolean ``_descends``. The previous row of a bucket's first row comes from
     a small table of each bucket's last value.
     """
-    b = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    b = buckets or auto_buckets(df)
     x = _order_bucket(df, list(order_cols), b)
     ordering = [F.col(c) for c in order_cols]
     w = Window.partitionBy("_bk").orderBy(*ordering)
