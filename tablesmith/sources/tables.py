@@ -17,6 +17,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob naming one stored table's file, usable as a file-stream source."""
+    return os.path.join(root, f"{name}[.]parquet")
+
+
 def read_table(spark: SparkSession, root: str, name: str, position: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet``.
 
