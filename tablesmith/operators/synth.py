@@ -311,7 +311,7 @@ def copula_fit(
         q = [float(v) for v in (row[f"q::{c}"] or [0.0] * grid)]
         if row[f"lo::{c}"] is not None:
             q[0], q[-1] = float(row[f"lo::{c}"]), float(row[f"hi::{c}"])
-        grids[c] = list(np.maximum.accumulate(np.array(q)))
+        grids[c] = [float(v) for v in np.maximum.accumulate(np.array(q))]
     null_rates = {c: row[f"null::{c}"] / rows for c, _, _ in model_cols}
     intervals = frequency_intervals(df, cats) if cats else None
     if key is None:
