@@ -42,8 +42,7 @@ def _cumulative_by_range(
     offsets = totals.select(*group, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     x = x.join(offsets, on=[*group, "_bucket"], how="inner")
     w = Window.partitionBy(*group, "_bucket").orderBy(value_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = x.withColumn(out_col, F.col("_offset") + F.sum(count_col).over(w)).drop("_bucket", "_offset")
-    return out.drop(_ONE) if _ONE in out.columns else out
+    return x.withColumn(out_col, F.col("_offset") + F.sum(count_col).over(w)).drop("_bucket", "_offset")
 
 
 ROWS_PER_BUCKET = 2_000_000
@@ -75,13 +74,15 @@ def cumulative_counts(
     ``df`` must hold distinct (group, value) rows and a non-null orderable value.
     """
     group = list(group_cols)
-    if not group:
+    added = not group
+    if added:
         df = df.withColumn(_ONE, F.lit(0))
         group = [_ONE]
     b = _buckets(df, buckets)
     numeric = isinstance(df.schema[value_col].dataType, _ORDERED_NUMBERS)
     if b > 1 and not numeric:
-        return _cumulative_by_range(df, group, value_col, count_col, out_col, b)
+        out = _cumulative_by_range(df, group, value_col, count_col, out_col, b)
+        return out.drop(_ONE) if added else out
     if b <= 1:
         w = Window.partitionBy(*group).orderBy(value_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         out = df.withColumn(out_col, F.sum(count_col).over(w))
@@ -100,9 +101,7 @@ def cumulative_counts(
             .rangeBetween(Window.unboundedPreceding, Window.currentRow)
         )
         out = x.withColumn(out_col, F.col("_offset") + F.sum(count_col).over(w)).drop("_bucket", "_offset")
-    if _ONE in out.columns:
-        out = out.drop(_ONE)
-    return out
+    return out.drop(_ONE) if added else out
 
 
 def exact_quantile(
@@ -144,3 +143,39 @@ def exact_quantile(
         (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias(out_col),
     )
     return out.drop(_ONE) if single else out
+
+
+def exact_quantile_grid(values: DataFrame, group_cols: Sequence[str], value_col: str, points: int) -> DataFrame:
+    """Exact quantiles at probabilities 0, 1/(points-1), ..., 1 per group, as one
+    ``grid`` array per group (linear interpolation at position p (N - 1)).
+
+    Each distinct value knows the rank range it covers, so it only emits the few
+    grid positions that fall in that range; no group is ever sorted in one task
+    and the result does not depend on partitioning.
+    """
+    group = list(group_cols)
+    counted = values.filter(F.col(value_col).isNotNull()).groupBy(*group, value_col).agg(F.count("*").alias("_c"))
+    ranked = cumulative_counts(counted, group, value_col, "_c", "_cum", None)
+    totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    x = ranked.join(totals, on=group, how="inner")
+    g1 = float(points - 1)
+    scale = F.lit(g1) / F.greatest(F.col("_n") - 1, F.lit(1)).cast("double")
+    start = F.col("_cum") - F.col("_c")
+    first = F.greatest(F.floor(start * scale) - 1, F.lit(0)).cast("int")
+    last = F.least(F.ceil((F.col("_cum") - 1) * scale) + 1, F.lit(points - 1)).cast("int")
+    x = x.withColumn("_g", F.explode(F.sequence(first, F.greatest(first, last))))
+    pos = F.col("_g").cast("double") * (F.col("_n") - 1).cast("double") / F.lit(g1)
+    x = x.withColumn("_p", pos)
+
+    def holds(rank):
+        return (start <= rank) & (rank < F.col("_cum"))
+
+    at = x.groupBy(*group, "_g").agg(
+        F.max(F.when(holds(F.floor("_p")), F.col(value_col))).alias("_lo"),
+        F.max(F.when(holds(F.ceil("_p")), F.col(value_col))).alias("_hi"),
+        F.first("_p").alias("_p"),
+    )
+    at = at.select(*group, "_g", (F.col("_lo") + (F.col("_p") - F.floor("_p")) * (F.col("_hi") - F.col("_lo"))).alias("_v"))
+    return at.groupBy(*group).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_g", "_v"))), lambda s: s["_v"]).alias("grid")
+    )

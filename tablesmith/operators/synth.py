@@ -23,7 +23,7 @@ from tablesmith.functions import draws as D
 from tablesmith.functions.columns import FLOATING_TYPES, NUMERIC_TYPES, TEMPORAL_TYPES, missing
 from tablesmith.functions.stats import normal_cdf, normal_ppf
 from tablesmith.operators.generate import row_range
-from tablesmith.operators.ranks import auto_buckets, cumulative_counts
+from tablesmith.operators.ranks import auto_buckets, cumulative_counts, exact_quantile_grid
 
 EPOCH = "1970-01-01"
 
@@ -282,8 +282,8 @@ def copula_fit(
 ) -> CopulaModel:
     """Fit marginals and the correlation of normal scores.
 
-    Numbers, dates and timestamps get a quantile grid (approximate quantiles
-    with exact minimum and maximum); text and booleans get frequency
+    Numbers, dates and timestamps get an exact quantile grid; text and
+    booleans get frequency
     intervals. Normal scores come from one projection and their correlation
     from one aggregation; the k x k matrix is made positive definite and
     factored on the caller's side.
@@ -297,21 +297,18 @@ def copula_fit(
         model_cols.append((f.name, kind, f.dataType))
     cont = [c for c, k, _ in model_cols if k == "continuous"]
     cats = [c for c, k, _ in model_cols if k == "categorical"]
-    probs = [i / (grid - 1) for i in range(grid)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cont:
-        v = _numeric_view(df, c)
-        aggs += [F.percentile_approx(v, probs, 10000).alias(f"q::{c}"), F.min(v).alias(f"lo::{c}"), F.max(v).alias(f"hi::{c}")]
     for c, _, _ in model_cols:
         aggs.append(F.sum(F.when(missing(df, c), 1).otherwise(0)).alias(f"null::{c}"))
     row = df.agg(*aggs).first()
     rows = row["_rows"] or 1
     grids = {}
-    for c in cont:
-        q = [float(v) for v in (row[f"q::{c}"] or [0.0] * grid)]
-        if row[f"lo::{c}"] is not None:
-            q[0], q[-1] = float(row[f"lo::{c}"]), float(row[f"hi::{c}"])
-        grids[c] = [float(v) for v in np.maximum.accumulate(np.array(q))]
+    if cont:
+        long = df.select(*[_numeric_view(df, c).alias(c) for c in cont]).unpivot([], cont, "column_name", "value")
+        for r in exact_quantile_grid(long, ["column_name"], "value", grid).collect():
+            grids[r["column_name"]] = [float(v) for v in r["grid"]]
+        for c in cont:
+            grids.setdefault(c, [0.0] * grid)
     null_rates = {c: row[f"null::{c}"] / rows for c, _, _ in model_cols}
     intervals = frequency_intervals(df, cats) if cats else None
     if key is None:
@@ -326,7 +323,7 @@ def copula_fit(
         for i, j in pairs:
             v = got[f"c{i}_{j}"]
             corr[i, j] = corr[j, i] = 0.0 if v is None or math.isnan(v) else v
-    corr = _nearest_psd(corr)
+    corr = np.round(_nearest_psd(corr), 10)
     factor = np.linalg.cholesky(corr)
     return CopulaModel(model_cols, grids, intervals, corr, factor, null_rates)
 

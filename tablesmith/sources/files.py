@@ -147,7 +147,7 @@ def _sql_literal(df: DataFrame, name: str) -> Column:
     elif isinstance(t, (T.FloatType, T.DoubleType)):
         text = F.when(F.isnan(c), F.lit("'NaN'")).otherwise(c.cast("string"))
     elif isinstance(t, T.BooleanType):
-        text = F.when(c, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+        text = F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     elif isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         ts = c.cast("timestamp_ntz")
         frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
