@@ -161,8 +161,10 @@ def exact_quantile_grid(values: DataFrame, group_cols: Sequence[str], value_col:
     g1 = float(points - 1)
     scale = F.lit(g1) / F.greatest(F.col("_n") - 1, F.lit(1)).cast("double")
     start = F.col("_cum") - F.col("_c")
-    first = F.greatest(F.floor(start * scale) - 1, F.lit(0)).cast("int")
-    last = F.least(F.ceil((F.col("_cum") - 1) * scale) + 1, F.lit(points - 1)).cast("int")
+    # grid index g sits at rank position g / scale; it needs this value when the floor
+    # or the ceiling of that position falls in [start, cum), i.e. (start-1)*scale < g < cum*scale
+    first = F.greatest(F.floor((start - 1) * scale), F.lit(0)).cast("int")
+    last = F.least(F.ceil(F.col("_cum") * scale), F.lit(points - 1)).cast("int")
     x = x.withColumn("_g", F.explode(F.sequence(first, F.greatest(first, last))))
     pos = F.col("_g").cast("double") * (F.col("_n") - 1).cast("double") / F.lit(g1)
     x = x.withColumn("_p", pos)

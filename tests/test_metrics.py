@@ -86,3 +86,14 @@ def test_exact_quantile_matches_numpy(spark):
     for p in (0.05, 0.5, 0.9):
         got = exact_quantile(df, [], "v", p, buckets=4).first()["quantile"]
         assert math.isclose(got, float(np.percentile(vals, 100 * p)), rel_tol=1e-12)
+
+
+def test_exact_quantile_grid_matches_numpy_for_dense_and_sparse_grids(spark):
+    from tablesmith.operators.ranks import exact_quantile_grid
+
+    for n in (7, 160, 3000):
+        vals = [float(v) for v in np.random.default_rng(n).integers(0, max(3, n // 3), size=n)]
+        df = spark.createDataFrame([("c", v) for v in vals], "column_name string, value double")
+        grid = exact_quantile_grid(df, ["column_name"], "value", 101).first()["grid"]
+        want = np.percentile(vals, np.linspace(0, 100, 101))
+        assert np.allclose(grid, want)
