@@ -26,7 +26,9 @@ def correlated(spark):
         F.when(x > 0.5, F.lit("hi")).otherwise(F.lit("lo")).alias("label"),
         F.date_add(F.lit("2025-01-01").cast("date"), (D.uniform(1, "d", k) * 100).cast("int")).alias("day"),
     )
-    return df.drop("id").cache()
+    df = df.drop("id").cache()
+    yield df
+    df.unpersist()
 
 
 def _corr(df, a, b):
@@ -66,7 +68,9 @@ def bimodal(spark):
         F.when(F.col("segment") == "up", 10 + 2 * F.col("x")).when(F.col("segment") == "down", -10 - 2 * F.col("x")).otherwise(F.lit(50.0))
         + D.normal(0, 0.5, 2, "noise", k),
     )
-    return df.drop("id").cache()
+    df = df.drop("id").cache()
+    yield df
+    df.unpersist()
 
 
 def test_conditional_keeps_each_segment(spark, bimodal):
