@@ -65,3 +65,9 @@ def drift_by_mine(spark: SparkSession, root: str) -> DataFrame:
     """Tonnage and energy means per mine, real against each candidate."""
     real, syn = production_pair(spark, root)
     return ev.drift_by_group(real, syn, "mine_id", ["tonnage", "energy_used"])
+
+
+def null_rate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value share per column, production against each candidate."""
+    real, syn = production_pair(spark, root)
+    return ev.null_rate_drift(real, syn)

@@ -211,3 +211,17 @@ def equipment_rule_violations(spark: SparkSession, root: str) -> DataFrame:
         count_if(eligible & bad_ratio).alias("ratio_violations"),
         count_if(any_missing).alias("missing_measures"),
     )
+
+
+def vitals_patient_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient over distinct bedside readings: readings, missing pressures and readings
+    whose systolic pressure is not above the diastolic."""
+    raw = read_table(spark, root, "vital_signs")
+    df = raw.dropDuplicates(["reading_id"])
+    s, d = "systolic_bp_mmhg", "diastolic_bp_mmhg"
+    both = ~missing(df, s) & ~missing(df, d)
+    return df.groupBy("patient_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("readings"),
+        count_if(~both).alias("missing_pressures"),
+        count_if(~(both & F.coalesce(F.col(s) > F.col(d), F.lit(False)))).alias("pressure_order_failures"),
+    )

@@ -377,3 +377,24 @@ def drift_by_group(
         "syn_mean",
         F.abs(F.col("real_mean") - F.col("syn_mean")).alias("mean_diff"),
     )
+
+
+def null_rate_drift(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
+    """Per candidate and column present on both sides: the share of missing values (null,
+    or NaN for floating columns) on each side and the absolute gap. One aggregation per side."""
+    from tablesmith.functions.columns import missing
+
+    cols = [c for c in real.columns if c in syn.columns and c != by]
+
+    def rates(df: DataFrame, group: list[str]) -> DataFrame:
+        aggs = [F.avg(F.when(missing(df, c), 1.0).otherwise(0.0)).alias(c) for c in cols]
+        wide = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
+        return wide.unpivot(group, cols, "column_name", "rate")
+
+    r = rates(real, []).withColumnRenamed("rate", "real_null_rate")
+    s = rates(syn, [by]).withColumnRenamed("rate", "syn_null_rate")
+    x = s.join(F.broadcast(r), on="column_name", how="inner")
+    return x.select(
+        by, "column_name", "real_null_rate", "syn_null_rate",
+        F.abs(F.col("real_null_rate") - F.col("syn_null_rate")).alias("null_rate_gap"),
+    )
