@@ -97,3 +97,17 @@ def test_exact_quantile_grid_matches_numpy_for_dense_and_sparse_grids(spark):
         grid = exact_quantile_grid(df, ["column_name"], "value", 101).first()["grid"]
         want = np.percentile(vals, np.linspace(0, 100, 101))
         assert np.allclose(grid, want)
+
+
+def test_approximate_nearest_record_bounds(spark):
+    rng = np.random.default_rng(9)
+    real = rng.normal(size=(600, 3))
+    syn = np.vstack([rng.normal(size=(300, 3)), real[:20]])
+    cols = "a double, b double, c double"
+    rdf = spark.createDataFrame([tuple(map(float, r)) for r in real], cols)
+    sdf = ev.with_candidate(spark.createDataFrame([tuple(map(float, r)) for r in syn], cols), "s")
+    exact = pv.nearest_record_distance(rdf, sdf, exact=True).first()
+    approx = pv.nearest_record_distance(rdf, sdf, exact=False).first()
+    assert approx["zero_count"] == exact["zero_count"] == 20
+    assert approx["mean_distance"] >= exact["mean_distance"] - 1e-12
+    assert approx["mean_distance"] == pytest.approx(exact["mean_distance"], rel=0.05)
