@@ -177,17 +177,12 @@ class CopulaModel:
 
 
 def _with_arrays(df: DataFrame, arrays: dict[str, list[float]]) -> DataFrame:
-    """Attach parameter arrays as columns through a broadcast one-row table.
+    """Attach parameter arrays as columns.
 
-    Long literal arrays inside expressions make plans huge; as columns of a
-    single broadcast row they are plain data, and the join key is a constant,
-    so each row meets exactly that one parameter row.
+    Each array is one typed array literal (a single plan node built from a
+    NumPy array), so long grids neither bloat the plan nor need a join.
     """
-    spark = df.sparkSession
-    names = list(arrays)
-    schema = ", ".join(["_k int"] + [f"`{n}` array<double>" for n in names])
-    params = spark.createDataFrame([(0, *[[float(v) for v in arrays[n]] for n in names])], schema)
-    return df.withColumn("_k", F.lit(0)).join(F.broadcast(params), on="_k", how="inner").drop("_k")
+    return df.select("*", *[F.lit(np.asarray(v, dtype="float64")).alias(n) for n, v in arrays.items()])
 
 
 def _grid_ranks(df: DataFrame, views: dict[str, Column], grids: dict[str, list[float]]) -> DataFrame:

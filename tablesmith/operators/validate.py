@@ -146,10 +146,13 @@ def descents(df: DataFrame, column: str, order_cols: Sequence[str], buckets: int
     ordering = [F.col(c) for c in order_cols]
     w = Window.partitionBy("_bk").orderBy(*ordering)
     x = x.withColumn("_prev", F.lag(column).over(w)).withColumn("_rn", F.row_number().over(w))
-    key = F.struct(*ordering)
-    last = x.groupBy("_bk").agg(F.max_by(F.col(column), key).alias("_last"))
-    prev_bucket = last.select("_bk", F.lag("_last").over(Window.orderBy("_bk")).alias("_bucket_prev"))
-    x = x.join(prev_bucket, on="_bk", how="left")
+    if b <= 1 and not (order_cols[0] == "_file" and len(order_cols) > 1):
+        x = x.withColumn("_bucket_prev", F.lit(None).cast(df.schema[column].dataType))
+    else:
+        key = F.struct(*ordering)
+        last = x.groupBy("_bk").agg(F.max_by(F.col(column), key).alias("_last"))
+        prev_bucket = last.select("_bk", F.lag("_last").over(Window.orderBy("_bk")).alias("_bucket_prev"))
+        x = x.join(prev_bucket, on="_bk", how="left")
     prev = F.when(F.col("_rn") == 1, F.col("_bucket_prev")).otherwise(F.col("_prev"))
     value = F.col(column)
     bad = missing(df, column) | (prev.isNotNull() & (prev > value))
