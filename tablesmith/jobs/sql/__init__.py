@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a job returns, one file per job.
+"""DuckDB SQL stating what a job returns, one file per job.
 
 Each file reads the stored tables as views named after them; the tests run
 it and compare its rows with the Spark job's.
