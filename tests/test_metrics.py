@@ -111,3 +111,17 @@ def test_approximate_nearest_record_bounds(spark):
     assert approx["zero_count"] == exact["zero_count"] == 20
     assert approx["mean_distance"] >= exact["mean_distance"] - 1e-12
     assert approx["mean_distance"] == pytest.approx(exact["mean_distance"], rel=0.05)
+
+
+def test_approximate_ks_is_close_to_exact(spark):
+    rng = np.random.default_rng(4)
+    real = spark.createDataFrame([(float(v),) for v in rng.normal(size=3000)], "x double")
+    syn = spark.createDataFrame(
+        [(c, float(v)) for c, loc in (("near", 0.05), ("far", 0.8)) for v in rng.normal(loc=loc, size=700)],
+        "candidate_id string, x double",
+    )
+    exact = {r["candidate_id"]: r for r in ev.ks_test(real, syn).collect()}
+    approx = {r["candidate_id"]: r for r in ev.approx_ks_test(real, syn).collect()}
+    for c in ("near", "far"):
+        assert abs(exact[c]["ks_statistic"] - approx[c]["ks_statistic"]) <= 0.01
+        assert (exact[c]["n_real"], exact[c]["n_syn"]) == (approx[c]["n_real"], approx[c]["n_syn"])
