@@ -125,3 +125,19 @@ def test_approximate_ks_is_close_to_exact(spark):
     for c in ("near", "far"):
         assert abs(exact[c]["ks_statistic"] - approx[c]["ks_statistic"]) <= 0.01
         assert (exact[c]["n_real"], exact[c]["n_syn"]) == (approx[c]["n_real"], approx[c]["n_syn"])
+
+
+def test_nearest_record_with_a_dense_cluster_of_near_copies(spark):
+    rng = np.random.default_rng(11)
+    real = rng.normal(size=(300, 3))
+    real[:120] = real[0] + rng.normal(scale=1e-7, size=(120, 3))  # near-identical, not identical
+    syn = np.vstack([rng.normal(size=(100, 3)), real[:10] + 1e-9])
+    cols = "a double, b double, c double"
+    rdf = spark.createDataFrame([tuple(map(float, r)) for r in real], cols)
+    sdf = ev.with_candidate(spark.createDataFrame([tuple(map(float, r)) for r in syn], cols), "s")
+    got = pv.record_distances(rdf, sdf, max_cell_points=16).select(F.explode(F.array_repeat("distance", F.col("count").cast("int"))).alias("d"))
+    got = np.sort(np.array([r["d"] for r in got.collect()]))
+    m, s = real.mean(0), real.std(0)
+    rs, ss = (real - m) / s, (syn - m) / s
+    want = np.sort(np.sqrt(((ss[:, None, :] - rs[None, :, :]) ** 2).sum(-1)).min(1))
+    assert np.allclose(got, want, atol=1e-12)
