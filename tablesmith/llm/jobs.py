@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesmith.llm.contamination import contamination_report
 from tablesmith.llm.repetition import repetition_coverage
 from tablesmith.sources.tables import read_table
 
@@ -11,3 +12,8 @@ from tablesmith.sources.tables import read_table
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by length, symbols and repetition."""
     return repetition_coverage(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report the benchmark text found in every document."""
+    return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
