@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.llm.contamination import contamination_report
+from tablesmith.llm.near_duplicates import near_duplicate_groups
 from tablesmith.llm.repetition import repetition_coverage
 from tablesmith.sources.tables import read_table
 
@@ -17,3 +18,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report the benchmark text found in every document."""
     return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents by their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4)
