@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.llm.contamination import contamination_report
+from tablesmith.llm.mixing import mixing_plan
 from tablesmith.llm.near_duplicates import near_duplicate_groups
 from tablesmith.llm.repetition import repetition_coverage
+from tablesmith.llm.shards import assign_shards
 from tablesmith.sources.tables import read_table
 
 
@@ -23,3 +25,14 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents by their four-word shingles."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan how many words of every document a mix of all sources takes."""
+    return mixing_plan(read_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every document to a shard of at most 64 MiB of text."""
+    docs = read_table(spark, tables_dir, "documents")
+    return assign_shards(docs).select("doc_id", "shard", "shard_bytes", "shard_docs")
