@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesmith.llm.contamination import contamination_report
 from tablesmith.llm.mixing import mixing_plan
 from tablesmith.llm.near_duplicates import near_duplicate_groups
+from tablesmith.llm.neighbour_quality import fit_quality, score_quality
 from tablesmith.llm.repetition import repetition_coverage
 from tablesmith.llm.shards import assign_shards
 from tablesmith.sources.tables import read_table
@@ -36,3 +37,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assign every document to a shard of at most 64 MiB of text."""
     docs = read_table(spark, tables_dir, "documents")
     return assign_shards(docs).select("doc_id", "shard", "shard_bytes", "shard_docs")
+
+
+def neighbour_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality by its nearest labelled neighbours."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
