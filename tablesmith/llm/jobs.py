@@ -8,6 +8,7 @@ from tablesmith.llm.contamination import contamination_report
 from tablesmith.llm.mixing import mixing_plan
 from tablesmith.llm.near_duplicates import near_duplicate_groups
 from tablesmith.llm.neighbour_quality import fit_quality, score_quality
+from tablesmith.llm.personal_data import fit_spans, personal_data_report
 from tablesmith.llm.repetition import repetition_coverage
 from tablesmith.llm.shards import assign_shards
 from tablesmith.sources.tables import read_table
@@ -43,3 +44,9 @@ def neighbour_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality by its nearest labelled neighbours."""
     docs = read_table(spark, tables_dir, "documents")
     return score_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the personal data and credentials found in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data_report(docs, fit_spans(docs))
