@@ -9,6 +9,7 @@ from tablesmith.llm.mixing import mixing_plan
 from tablesmith.llm.near_duplicates import near_duplicate_groups
 from tablesmith.llm.neighbour_quality import fit_quality, score_quality
 from tablesmith.llm.personal_data import fit_spans, personal_data_report
+from tablesmith.llm.repeated_text import repeated_text_report
 from tablesmith.llm.repetition import repetition_coverage
 from tablesmith.llm.shards import assign_shards
 from tablesmith.sources.tables import read_table
@@ -50,3 +51,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the personal data and credentials found in every document."""
     docs = read_table(spark, tables_dir, "documents")
     return personal_data_report(docs, fit_spans(docs))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report what stays of every document once text that also starts earlier is removed."""
+    return repeated_text_report(read_table(spark, tables_dir, "documents"))

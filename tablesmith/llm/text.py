@@ -166,3 +166,18 @@ def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, dtype=np.int64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each window of ``width`` bytes."""
+    n = len(data) - width + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    out = np.empty(n, dtype=np.uint64)
+    for low in range(0, n, _BLOCK - width):
+        part = data[low : low + _BLOCK - 1]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(_CODES[part] * _POWER[: len(part)], out=sums[1:])
+        own = (sums[width:] - sums[:-width]) * _INVERSE[: len(part) - width + 1]
+        out[low : low + len(own)] = own
+    return mix(out)
