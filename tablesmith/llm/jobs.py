@@ -8,6 +8,7 @@ from tablesmith.llm.contamination import contamination_report
 from tablesmith.llm.mixing import mixing_plan
 from tablesmith.llm.near_duplicates import near_duplicate_groups
 from tablesmith.llm.neighbour_quality import fit_quality, score_quality
+from tablesmith.llm.passages import near_duplicate_passages
 from tablesmith.llm.personal_data import fit_spans, personal_data_report
 from tablesmith.llm.repeated_text import repeated_text_report
 from tablesmith.llm.repetition import repetition_coverage
@@ -56,3 +57,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report what stays of every document once text that also starts earlier is removed."""
     return repeated_text_report(read_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages of 50 words and more that documents share, exactly or nearly."""
+    return near_duplicate_passages(read_table(spark, tables_dir, "documents"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.llm.marked_texts import MARK, beside_marks, text_ranges, with_marks
 from tablesmith.llm.text import mix, text_batches, window_hashes
 from tablesmith.sources.tables import ensure_checkpoint_dir
 
@@ -27,14 +28,12 @@ _SUFFIX = 32
 _SPAN = LENGTH - _SUFFIX + 1
 _PLACE_BITS = np.uint64((1 << 27) - 1)
 _LOW = np.uint64((1 << 24) - 1)
-#: Text bytes whose entries one hash range holds on average.
-_RANGE_BYTES = 16 << 20
 #: Documents looked at for very common suffixes, and the share of them that makes a suffix common.
 _SAMPLE_DOCUMENTS = 20_000
 _COMMON = 0.005
 
 #: One entry: the hash of its suffix (upper 40 bits) and content, the document, the first window and how many follow.
-ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "<i4")])
+ENTRY = MARK
 _MARKS = "doc_id bigint, at int, size int, key bigint"
 
 
@@ -169,28 +168,9 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield differing(levels)
 
 
-def _with_marks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
-    """(documents, texts, marks, first mark of each document and the end) from rows ordered by document, marks before text."""
-    held = np.zeros(0, ENTRY)
-    for batch in batches:
-        doc, text = batch.column("doc_id").to_numpy(), batch.column("text")
-        is_text = text.is_valid().to_numpy(zero_copy_only=False)
-        marks = np.empty((~is_text).sum(), ENTRY)
-        marks["doc"] = doc[~is_text]
-        for name in ("at", "size"):
-            marks[name] = batch.column(name).to_numpy()[~is_text]
-        marks["key"] = batch.column("key").to_numpy()[~is_text].view(np.uint64)
-        held = np.concatenate([held, marks])
-        docs = doc[is_text]
-        if len(docs):
-            texts = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) if len(x) > 8 else b"" for x in text.filter(text.is_valid()).to_pylist()]
-            yield docs, texts, held, np.stack([np.searchsorted(held["doc"], docs), np.searchsorted(held["doc"], docs, side="right")])
-            held = held[held["doc"] >= docs[-1]]
-
-
 def _edges(batches: Iterable[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """The text of the marked entries, sent to the hash range of their suffix."""
-    for docs, texts, marks, (low, high) in _with_marks(batches):
+    for docs, texts, marks, (low, high) in with_marks(batches):
         rows: dict[int, list[bytes]] = {}
         for doc, text, i, j in zip(docs, texts, low, high):
             part = (mix(marks["key"][i:j] >> np.uint64(24)) % np.uint64(ranges)).tolist()
@@ -233,7 +213,7 @@ def _scan_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes, list[tuple[int, int]]]]:
     """(document, text, removed byte ranges) of every document."""
-    for docs, texts, marks, (low, high) in _with_marks(batches):
+    for docs, texts, marks, (low, high) in with_marks(batches):
         for doc, text, i, j in zip(docs.tolist(), texts, low, high):
             spans: list[tuple[int, int]] = []
             own = marks[i:j]
@@ -269,31 +249,16 @@ def _common_suffixes(texts: DataFrame) -> np.ndarray:
     return np.sort(np.array([r.suffix for r in rows], np.int64).view(np.uint64))
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as their length and compressed bytes, to halve what moves between machines."""
-    for batch in batches:
-        texts = [(x or "").encode() for x in batch.column(1).to_pylist()]
-        packed = [len(x).to_bytes(8, "little") + (pa.compress(x, "zstd", asbytes=True) if x else b"") for x in texts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "text"])
-
-
-def _beside_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
-    """Texts and marks as rows of one table, spread by document, the marks first."""
-    last = F.lit((1 << 31) - 1)
-    packed = texts.mapInArrow(_compress, "doc_id bigint, text binary").select("doc_id", last.alias("at"), F.lit(0).alias("size"), F.lit(0).cast("bigint").alias("key"), "text")
-    return packed.union(marks.select("doc_id", "at", "size", "key", F.lit(None).cast("binary"))).repartition("doc_id").sortWithinPartitions("doc_id", "at")
-
-
 def _without_repeats(docs: DataFrame, result: Callable[[int, bytes, list[tuple[int, int]]], tuple], schema: pa.Schema, ddl: str) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     named = texts.where("doc_id is not null")
-    ranges = max(8, (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _RANGE_BYTES)
+    ranges = text_ranges(named)
     common = _common_suffixes(named)
     packed = "part int, kind int, entries binary"
     arrays = named.mapInArrow(lambda b: _index(b, ranges, common), packed)
     marks = arrays.repartition("part").sortWithinPartitions("part").mapInArrow(_scan, _MARKS).checkpoint()
-    edges = _beside_marks(named, marks.where("key != 0")).mapInArrow(lambda b: _edges(b, ranges), packed)
+    edges = beside_marks(named, marks.where("key != 0")).mapInArrow(lambda b: _edges(b, ranges), packed)
     windows = edges.repartition("part").sortWithinPartitions("part").mapInArrow(_scan_windows, _MARKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +274,7 @@ def _without_repeats(docs: DataFrame, result: Callable[[int, bytes, list[tuple[i
         for batch in batches:
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, result(None, (t or "").encode(), []))) for t in batch.column(1).to_pylist()], schema)
 
-    cut = _beside_marks(named, marks.where("key = 0").union(windows)).mapInArrow(run, ddl)
+    cut = beside_marks(named, marks.where("key = 0").union(windows)).mapInArrow(run, ddl)
     return cut.union(texts.where("doc_id is null").mapInArrow(unnamed, ddl))
 
 
