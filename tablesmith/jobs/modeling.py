@@ -11,18 +11,19 @@ from tablesmith.operators import learning as lr
 from tablesmith.operators.evaluate import CANDIDATE
 from tablesmith.plans import report as rep
 from tablesmith.plans import synthesize as syn
-from tablesmith.sources.tables import FILE_COL, POS_COL, new_output_dir, position_key, read_table
+from tablesmith.sources.tables import CONTENT_COL, COPY_COL, FILE_COL, POS_COL, content_key, new_output_dir, number_rows, read_table
 
 SEED = 42
 MIXTURE_COMPONENTS = 8
-KEYS = [FILE_COL, POS_COL]
+KEYS = [CONTENT_COL, COPY_COL]
+STORED_ORDER = [FILE_COL, POS_COL]
 PRODUCTION = ["mine_id", "date", "tonnage", "energy_used", "ore_grade", "equipment_hours", "maintenance_cost"]
 
 
 def _pair(spark: SparkSession, root: str):
     return (
-        read_table(spark, root, "mine_production", position=True),
-        read_table(spark, root, "synthetic_production", position=True),
+        number_rows(read_table(spark, root, "mine_production")),
+        number_rows(read_table(spark, root, "synthetic_production")),
     )
 
 
@@ -78,7 +79,7 @@ def auto_synthesis(spark: SparkSession, root: str) -> DataFrame:
     """Production rows synthesized by the automatically chosen method, with the method
     and any fallback on every row."""
     df = read_table(spark, root, "mine_production", position=True)
-    sample, info = syn.auto_synthesis(df, df.count(), SEED, order_cols=KEYS)
+    sample, info = syn.auto_synthesis(df, df.count(), SEED, order_cols=STORED_ORDER)
     return sample.withColumn("table_kind", F.lit(info["table_kind"])).withColumn("method", F.lit(info["method"])).withColumn(
         "fallback", F.lit(info["fallback"]).cast("string")
     )
@@ -93,5 +94,5 @@ def schema_guided_synthesis(spark: SparkSession, root: str) -> DataFrame:
 
 def synthesize_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Copula fitted to production rows, sampled at the same size, and scored."""
-    df = read_table(spark, root, "mine_production", position=True)
-    return syn.synthesize_and_score(df, SEED, position_key(df))
+    df = read_table(spark, root, "mine_production")
+    return syn.synthesize_and_score(df, SEED, content_key(df))

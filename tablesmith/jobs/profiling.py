@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tablesmith.operators import prepare as pr
 from tablesmith.operators import profile as pf
 from tablesmith.operators.evaluate import CANDIDATE
-from tablesmith.sources.tables import FILE_COL, POS_COL, position_key, read_table
+from tablesmith.sources.tables import CONTENT_COL, COPY_COL, number_rows, read_table
 
 SEED = 42
+ROW_KEY = [CONTENT_COL, COPY_COL]
 ARRIVAL_ORDER = ["received_at", "reading_id"]
 
 
@@ -67,26 +68,21 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exactly 100,000 telemetry rows (or all), seeded and partition-independent."""
-    df = read_table(spark, root, "equipment_telemetry", position=True)
-    return pr.sample_exact(df, 100_000, position_key(df), SEED).drop(FILE_COL, POS_COL)
+    df = number_rows(read_table(spark, root, "equipment_telemetry"))
+    return pr.sample_exact(df, 100_000, ROW_KEY, SEED).drop(CONTENT_COL, COPY_COL)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Patient records split 70/30 into train and test."""
-    df = read_table(spark, root, "patient_records", position=True)
-    return pr.holdout_split(df, position_key(df), 0.3, SEED).drop(FILE_COL, POS_COL)
+    df = number_rows(read_table(spark, root, "patient_records"))
+    return pr.holdout_split(df, ROW_KEY, 0.3, SEED).drop(CONTENT_COL, COPY_COL)
 
 
 def balanced_union(spark: SparkSession, root: str) -> DataFrame:
     """Production rows and candidate copula_a rows cut to equal size and labelled."""
-    real = read_table(spark, root, "mine_production", position=True)
-    syn = (
-        read_table(spark, root, "synthetic_production", position=True)
-        .filter(F.col(CANDIDATE) == "copula_a")
-        .drop(CANDIDATE)
-    )
-    out = pr.balanced_union(real, syn, position_key(real), position_key(syn), SEED)
-    return out.drop(FILE_COL, POS_COL)
+    real = number_rows(read_table(spark, root, "mine_production"))
+    candidate = read_table(spark, root, "synthetic_production").where(F.col(CANDIDATE) == "copula_a").drop(CANDIDATE)
+    return pr.balanced_union(real, number_rows(candidate), ROW_KEY, ROW_KEY, SEED).drop(CONTENT_COL, COPY_COL)
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:

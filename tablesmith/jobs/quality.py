@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from tablesmith.functions.columns import count_if, missing
 from tablesmith.operators import repair as rp
 from tablesmith.operators import validate as va
-from tablesmith.plans.templates import ENERGY, HEALTHCARE, MINING, derive_rules
-from tablesmith.sources.tables import FILE_COL, POS_COL, new_output_dir, position_key, read_table
+from tablesmith.plans.templates import ENERGY, HEALTHCARE, MINING, Template
+from tablesmith.sources.tables import FILE_COL, POS_COL, content_key, new_output_dir, read_table
 
 SEED = 42
 
-MINING_BOUNDS = {c.name: (c.min, c.max) for c in MINING.columns if c.min is not None}
-ENERGY_BOUNDS = {c.name: (c.min, c.max) for c in ENERGY.columns if c.min is not None}
 STORED_ORDER = [FILE_COL, POS_COL]
 ARRIVAL_ORDER = ["received_at", "reading_id"]
 
@@ -30,20 +28,18 @@ def _drop_position(df: DataFrame) -> DataFrame:
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Missing values in each station_output column the energy template declares non-nullable."""
     df = read_table(spark, root, "station_output")
-    cols = [c.name for c in ENERGY.columns if not c.nullable]
-    return va.per_column(df, "not_null", cols)
+    return va.per_column(df, "not_null", ENERGY.required)
 
 
 def check_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Values below and above the energy template's bounds; missing values pass."""
-    return va.check_bounds(read_table(spark, root, "station_output"), ENERGY_BOUNDS)
+    return va.check_bounds(read_table(spark, root, "station_output"), ENERGY.limits)
 
 
 def check_categories(spark: SparkSession, root: str) -> DataFrame:
     """Patient gender and diagnosis values outside the healthcare template's lists."""
     df = read_table(spark, root, "patient_records")
-    allowed = {c.name: c.categories for c in HEALTHCARE.columns if c.categories}
-    return va.check_categories(df, allowed)
+    return va.check_categories(df, HEALTHCARE.allowed)
 
 
 # User rules checked against the telemetry: name and SQL predicate.
@@ -66,7 +62,7 @@ def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
     """Production values outside the mining template's inclusive bounds; missing values fail."""
-    return va.per_column(read_table(spark, root, "mine_production"), "range", list(MINING_BOUNDS), MINING_BOUNDS)
+    return va.per_column(read_table(spark, root, "mine_production"), "range", list(MINING.limits), MINING.limits)
 
 
 def check_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +96,7 @@ def check_at_most(spark: SparkSession, root: str) -> DataFrame:
 def validate_rules(spark: SparkSession, root: str) -> DataFrame:
     """The ten mining template rules on production reports in stored order, with a table verdict."""
     df = read_table(spark, root, "mine_production", position=True)
-    return va.validate_rules(df, derive_rules(MINING), STORED_ORDER)
+    return va.validate_rules(df, MINING.rules, STORED_ORDER)
 
 
 def validate_against_template(spark: SparkSession, root: str) -> DataFrame:
@@ -110,48 +106,39 @@ def validate_against_template(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Energy reset to tonnage x U(2.5, 3.5) on every row with positive tonnage."""
-    df = read_table(spark, root, "mine_production", position=True)
-    return _drop_position(rp.repair_ratio(df, "energy_used", "tonnage", position_key(df), SEED, (2.5, 3.5)))
+    df = read_table(spark, root, "mine_production")
+    return rp.repair_ratio(df, "energy_used", "tonnage", content_key(df), SEED, (2.5, 3.5))
 
 
 def repair_greater(spark: SparkSession, root: str) -> DataFrame:
     """Systolic pressure raised above diastolic by U(10, 30) where it is not above."""
-    df = read_table(spark, root, "patient_records", position=True)
-    key = position_key(df)
+    df = read_table(spark, root, "patient_records")
+    key = content_key(df)
     out = rp.repair_greater(df, "blood_pressure_systolic", "blood_pressure_diastolic", key, SEED, (10.0, 30.0))
-    return _drop_position(out)
+    return out
 
 
 def repair_cap(spark: SparkSession, root: str) -> DataFrame:
     """Output above capacity lowered to capacity x U(0.7, 0.95)."""
-    df = read_table(spark, root, "station_output", position=True)
-    return _drop_position(rp.repair_cap(df, "power_output", "max_capacity", position_key(df), SEED, (0.7, 0.95)))
+    df = read_table(spark, root, "station_output")
+    return rp.repair_cap(df, "power_output", "max_capacity", content_key(df), SEED, (0.7, 0.95))
 
 
 def apply_repairs(spark: SparkSession, root: str) -> DataFrame:
     """All repairs of the mining template's rules applied in order."""
-    df = read_table(spark, root, "mine_production", position=True)
-    return _drop_position(rp.apply_repairs(df, derive_rules(MINING), position_key(df), SEED))
+    df = read_table(spark, root, "mine_production")
+    return rp.apply_repairs(df, MINING.rules, content_key(df), SEED)
 
 
-def _validate_and_repair(spark: SparkSession, root: str, table: str, schema, job: str, order=None):
+def _validate_and_repair(spark: SparkSession, root: str, table: str, template: Template, job: str, order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(stored repaired table, stored rule results before and after). Repairs move no row, so the input's order holds for both."""
     df = read_table(spark, root, table, position=True)
-    rules = derive_rules(schema)
-    before = va.validate_rules(df, rules, order)
-    repaired = rp.apply_repairs(df, rules, position_key(df), SEED)
+    repaired = rp.apply_repairs(df, template.rules, content_key(df), SEED)
     out = new_output_dir(spark, job)
-    repaired_path = os.path.join(out, "repaired")
-    repaired.write.parquet(repaired_path)
-    stored = read_table_path(spark, repaired_path)
-    after = va.validate_rules(stored, rules, order)
-    results = before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after")))
-    results_path = os.path.join(out, "rule_results")
-    results.write.parquet(results_path)
-    return spark.read.parquet(repaired_path), spark.read.parquet(results_path)
-
-
-def read_table_path(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    _drop_position(repaired).write.parquet(os.path.join(out, "repaired"))
+    before, after = (va.validate_rules(x, template.rules, order).withColumn("stage", F.lit(stage)) for x, stage in ((df, "before"), (repaired, "after")))
+    before.unionByName(after).write.parquet(os.path.join(out, "rule_results"))
+    return spark.read.parquet(os.path.join(out, "repaired")), spark.read.parquet(os.path.join(out, "rule_results"))
 
 
 def validate_and_repair_mining(spark: SparkSession, root: str) -> DataFrame:
@@ -163,13 +150,13 @@ def validate_and_repair_mining(spark: SparkSession, root: str) -> DataFrame:
 def validate_and_repair_patients(spark: SparkSession, root: str) -> DataFrame:
     """Healthcare rules on patient records, pressure pairs repaired; returns the stored repaired table."""
     repaired, _ = _validate_and_repair(spark, root, "patient_records", HEALTHCARE, "validate_and_repair_patients")
-    return _drop_position(repaired)
+    return repaired
 
 
 def validate_and_repair_stations(spark: SparkSession, root: str) -> DataFrame:
     """Energy rules on station output, output capped at capacity; returns the stored repaired table."""
     repaired, _ = _validate_and_repair(spark, root, "station_output", ENERGY, "validate_and_repair_stations")
-    return _drop_position(repaired)
+    return repaired
 
 
 TELEMETRY_MEASURES = (

@@ -2,9 +2,8 @@
 hold-out splits, balanced real/synthetic unions, shared label codes and
 standardization.
 
-Sampling ranks rows by a keyed hash. The n-th smallest hash is found with
-the bucketed running counts of ``tablesmith.operators.ranks`` instead of a
-global sort, so no task ever holds more than one bucket of hashes.
+Sampling takes the rows with the smallest keyed hashes. The n-th smallest hash is
+found from counts of hash ranges instead of a global sort.
 """
 
 from __future__ import annotations
@@ -28,41 +27,48 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
+#: Bits of the hash that one count of ranges looks at.
+_RANGE_BITS = 16
+
+
 def _hash(seed: int, key: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit("sample"), *key)
 
 
-def lowest_hash_flag(df: DataFrame, n: int, key: Sequence[Column], seed: int, flag: str = "_picked") -> DataFrame:
+def lowest_hash_flag(df: DataFrame, n: int, key: Sequence[Column | str], seed: int, flag: str = "_picked") -> DataFrame:
     """Flag exactly ``min(n, rows)`` rows: those with the smallest keyed hashes.
 
-    The threshold hash is found from distinct-hash running counts; rows tied
-    on the threshold hash (a collision) are resolved by the row key.
+    The threshold is found by counting rows per leading bits of the hash: whole ranges are
+    taken while they fit, and only the range on the border is counted again by its next bits.
+    The driver sees one count per range. Rows that share a full hash are told apart by the key.
     """
+    key = [F.col(k) if isinstance(k, str) else k for k in key]
     x = df.withColumn("_h", _hash(seed, key))
-    counts = x.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = cumulative_counts(counts, [], "_h", "_c", "_cum", auto_buckets(df))
-    edge = ranked.filter(F.col("_cum") >= F.lit(n)).agg(F.min_by(F.struct("_h", "_cum", "_c"), F.col("_h")).alias("e")).first()["e"]
-    if edge is None:
-        return x.withColumn(flag, F.lit(True)).drop("_h")
-    threshold, cum, c = edge["_h"], edge["_cum"], edge["_c"]
-    need_at_edge = n - (cum - c)
-    below = F.col("_h") < F.lit(threshold)
-    if need_at_edge >= c:
-        return x.withColumn(flag, F.col("_h") <= F.lit(threshold)).drop("_h")
-    key_struct = F.struct(*key)
-    at_edge = x.filter(F.col("_h") == F.lit(threshold)).orderBy(key_struct).limit(int(need_at_edge))
-    picked_keys = [tuple(r) for r in at_edge.select(*key).collect()]
-    in_edge = F.lit(False)
-    for pk in picked_keys:
-        cond = None
-        for col, val in zip(key, pk):
-            term = col == F.lit(val)
-            cond = term if cond is None else cond & term
-        in_edge = in_edge | cond
-    return x.withColumn(flag, below | ((F.col("_h") == F.lit(threshold)) & in_edge)).drop("_h")
-
-
-def sample_exact(df: DataFrame, n: int, key: Sequence[Column], seed: int = 42) -> DataFrame:
+    low, need = None, n
+    for shift in range(64 - _RANGE_BITS, -1, -_RANGE_BITS):
+        part = x if low is None else x.where(F.shiftright("_h", shift + _RANGE_BITS) == low)
+        counts = sorted(part.groupBy(F.shiftright("_h", shift).alias("part")).count().collect())
+        for low, rows in counts:
+            if need <= rows:
+                break
+            need -= rows
+        else:
+            return x.withColumn(flag, F.lit(True)).drop("_h")
+        if need == rows or need == 0:
+            last = F.shiftright("_h", shift)
+            return x.withColumn(flag, last <= low if need else last < low).drop("_h")
+    border = F.col("_h") == low
+    edge = [tuple(r) for r in x.where(border).select(*key).sort(*key).limit(int(need)).collect()]
+    chosen = F.lit(False)
+    for values in edge:
+        same = F.lit(True)
+        for column, value in zip(key, values):
+            same = same & column.eqNullSafe(F.lit(value))
+        chosen = chosen | same
+    return x.withColumn(flag, (F.col("_h") < low) | (border & chosen)).drop("_h")
+
+
+def sample_exact(df: DataFrame, n: int, key: Sequence[Column | str], seed: int = 42) -> DataFrame:
     """Exactly n rows without replacement (the whole table if it is not larger).
 
     Every row has the same chance and the choice depends only on the seed and
@@ -71,7 +77,7 @@ def sample_exact(df: DataFrame, n: int, key: Sequence[Column], seed: int = 42) -
     return lowest_hash_flag(df, n, key, seed).filter(F.col("_picked")).drop("_picked")
 
 
-def holdout_split(df: DataFrame, key: Sequence[Column], test: float = 0.3, seed: int = 42) -> DataFrame:
+def holdout_split(df: DataFrame, key: Sequence[Column | str], test: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``split``: exactly ceil(test x rows) rows are 'test', the rest 'train'.
 
     The split ignores column values and each copy of a repeated row is
@@ -86,8 +92,8 @@ def holdout_split(df: DataFrame, key: Sequence[Column], test: float = 0.3, seed:
 def balanced_union(
     real: DataFrame,
     syn: DataFrame,
-    real_key: Sequence[Column],
-    syn_key: Sequence[Column],
+    real_key: Sequence[Column | str],
+    syn_key: Sequence[Column | str],
     seed: int = 42,
     label: str = "is_real",
 ) -> DataFrame:

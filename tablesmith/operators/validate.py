@@ -10,12 +10,21 @@ missing value must fail, it is tested explicitly: Spark's ``NaN >= 0`` is true.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    ParseException,
+    SparkRuntimeException,
+)
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tablesmith.functions.columns import count_if, is_floating, missing
 from tablesmith.operators.ranks import auto_buckets
@@ -188,83 +197,70 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     return unique_counts(df, column).select("checked", "distinct_values", "violations", "valid")
 
 
+#: What Spark raises for an expression that does not fit the table or one of its values.
+RULE_ERRORS = (AnalysisException, ParseException, ArithmeticException, NumberFormatException, DateTimeException, IllegalArgumentException, ArrayIndexOutOfBoundsException, SparkRuntimeException)
+_RESULT = "rule string, column_name string, checked bigint, violations bigint, valid boolean"
+
+
+def _each_alone(evaluate: Callable[[list[Rule]], list[Row]], rules: Sequence[Rule]) -> list[Row]:
+    """Evaluate all rules together, or one by one if that fails; a rule that fails alone is invalid with null counts."""
+    if not rules:
+        return []
+    try:
+        return evaluate(list(rules))
+    except RULE_ERRORS:
+        if len(rules) > 1:
+            return [row for rule in rules for row in _each_alone(evaluate, [rule])]
+        return [Row(rule=rules[0].rule_name, column_name=rules[0].column, checked=None, violations=None, valid=False)]
+
+
+def _has_columns(df: DataFrame, rule: Rule) -> bool:
+    return rule.kind == "custom" or all(c in df.columns for c in (rule.column, rule.other) if c)
+
+
 def validate_rules(df: DataFrame, rules: Sequence[Rule], order_cols: Sequence[str] | None = None) -> DataFrame:
     """Run every rule; one row per rule plus ``table_valid``, true only if all rules are valid.
 
-    Row rules share one scan; each order rule and uniqueness rule adds its
-    own. A rule that cannot be evaluated reports invalid with null counts
-    instead of stopping the others.
+    Row rules share one scan; each order rule and uniqueness rule adds its own. A rule
+    whose column is missing, or that fails on a value, is invalid with null counts and does
+    not stop the others.
     """
-    row, other = [], []
-    broken: list[Rule] = []
-    for r in rules:
-        if r.kind in ROW_KINDS:
-            try:
-                df.select(*row_rule_exprs(df, r)).schema
-                row.append(r)
-            except AnalysisException:
-                broken.append(r)
-        else:
-            other.append(r)
-    parts: list[DataFrame] = []
-    if row:
-        parts.append(run_row_rules(df, row))
-    for r in other:
-        if r.kind == "increasing":
-            if not order_cols:
-                raise ValueError("an order rule needs order_cols")
-            parts.append(check_monotonic(df, r.column, order_cols, r.rule_name))
-        elif r.kind == "unique":
-            u = unique_counts(df, r.column)
-            parts.append(
-                u.select(F.lit(r.rule_name).alias("rule"), F.lit(r.column).alias("column_name"), "checked", "violations", "valid")
-            )
-        else:
-            raise ValueError(f"unknown rule kind: {r.kind}")
-    spark = df.sparkSession
-    if broken:
-        parts.append(
-            spark.createDataFrame(
-                [(r.rule_name, r.column, None, None, False) for r in broken],
-                "rule string, column_name string, checked bigint, violations bigint, valid boolean",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy(F.lit(1))
-    return out.withColumn("table_valid", F.min(F.col("valid").cast("int")).over(w) == 1)
+
+    def evaluate(some: list[Rule]) -> list[Row]:
+        if not all(_has_columns(df, r) for r in some):
+            raise AnalysisException("a rule names a column that the table does not have")
+        if some[0].kind in ROW_KINDS:
+            return run_row_rules(df, some).collect()
+        rule = some[0]
+        if rule.kind == "increasing":
+            return check_monotonic(df, rule.column, order_cols, rule.rule_name).collect()
+        counts = unique_counts(df, rule.column)
+        return counts.select(F.lit(rule.rule_name).alias("rule"), F.lit(rule.column).alias("column_name"), "checked", "violations", "valid").collect()
+
+    unknown = {r.kind for r in rules} - ROW_KINDS - {"increasing", "unique"}
+    if unknown:
+        raise ValueError(f"unknown rule kinds: {sorted(unknown)}")
+    if not order_cols and any(r.kind == "increasing" for r in rules):
+        raise ValueError("an order rule needs order_cols")
+    rows = _each_alone(evaluate, [r for r in rules if r.kind in ROW_KINDS])
+    for rule in rules:
+        if rule.kind not in ROW_KINDS:
+            rows += _each_alone(evaluate, [rule])
+    found = df.sparkSession.createDataFrame([(r.rule, r.column_name, r.checked, r.violations, r.valid) for r in rows], _RESULT)
+    return found.withColumn("table_valid", F.lit(all(r.valid for r in rows)))
 
 
 def check_custom(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """User rules given as (name, SQL boolean expression), all in one scan.
 
-    A row fails when the expression is false or null. A rule that does not
-    analyse against the table gives valid false and null violations without
-    stopping the others.
+    A row fails when the expression is false or null. A rule that is no boolean
+    expression over the table, or that fails on a value, gives valid false and null
+    violations without stopping the others.
     """
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("checked")]
-    structs = []
-    for i, (name, sql) in enumerate(rules):
-        try:
-            cond = F.expr(sql)
-            df.select(cond).schema
-        except Exception:
-            cond = None
-        if cond is None:
-            violations, valid = F.lit(None).cast("bigint"), F.lit(False)
-        else:
-            aggs.append(count_if(~F.coalesce(cond, F.lit(False))).alias(f"v{i}"))
-            violations, valid = F.col(f"v{i}"), F.col(f"v{i}") == 0
-        structs.append(
-            F.struct(
-                F.lit(name).alias("rule"),
-                F.col("checked").alias("checked"),
-                violations.alias("violations"),
-                valid.alias("valid"),
-            )
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    total = df.count()
+    custom = [Rule("custom", "", name=name, sql=sql) for name, sql in rules]
+    rows = _each_alone(lambda some: run_row_rules(df, some).collect(), custom)
+    return df.sparkSession.createDataFrame([(r.rule, total, r.violations, r.valid) for r in rows], "rule string, checked bigint, violations bigint, valid boolean")
 
 
 def per_column(df: DataFrame, kind: str, columns: Sequence[str], bounds: dict | None = None) -> DataFrame:
@@ -331,63 +327,28 @@ def check_pair(df: DataFrame, kind: str, a: str, b: str) -> DataFrame:
     return run_row_rules(df, [Rule(kind, a, other=b)]).select("checked", "violations", "valid")
 
 
-def validate_schema(df: DataFrame, schema) -> DataFrame:
-    """Findings of a table against a column schema: missing and extra columns, nulls in
-    non-nullable columns, bound breaches (nulls pass) and unknown categories.
+def validate_schema(df: DataFrame, template) -> DataFrame:
+    """What a table lacks or breaks of a template: missing and extra columns, missing values
+    in required columns, values outside their limits (missing ones pass) and unknown values.
 
-    ``schema`` is a ``tablesmith.plans.templates.TableSchema``. One row per
-    finding with violations > 0: (check_name, column_name, violations).
+    ``template`` is a ``tablesmith.plans.templates.Template``. One row per finding with
+    violations > 0: (check_name, column_name, violations).
     """
-    spark = df.sparkSession
-    have = list(df.columns)
-    want = [c.name for c in schema.columns]
-    findings = [("missing_column", c, 1) for c in want if c not in have]
-    findings += [("extra_column", c, 1) for c in have if c not in want]
-    parts = []
-    if findings:
-        parts.append(spark.createDataFrame(findings, "check_name string, column_name string, violations bigint"))
-    aggs, structs = [], []
-    for spec in schema.columns:
-        if spec.name not in have:
-            continue
-        c = F.col(spec.name)
-        if not spec.nullable:
-            aggs.append(count_if(missing(df, spec.name)).alias(f"null_{spec.name}"))
-            structs.append(("null", spec.name))
-        if spec.min is not None:
-            aggs.append(count_if(~missing(df, spec.name) & (c < F.lit(spec.min))).alias(f"below_min_{spec.name}"))
-            structs.append(("below_min", spec.name))
-        if spec.max is not None:
-            aggs.append(count_if(~missing(df, spec.name) & (c > F.lit(spec.max))).alias(f"above_max_{spec.name}"))
-            structs.append(("above_max", spec.name))
-        if spec.categories:
-            outside = df.filter(c.isNotNull() & ~c.cast("string").isin(list(spec.categories)))
-            parts.append(
-                outside.agg(F.count_distinct(c).cast("bigint").alias("violations")).select(
-                    F.lit("unknown_category").alias("check_name"), F.lit(spec.name).alias("column_name"), "violations"
-                )
-            )
-    if aggs:
-        wide = df.agg(*aggs)
-        parts.append(
-            wide.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(k).alias("check_name"),
-                                F.lit(n).alias("column_name"),
-                                F.col(f"{k}_{n}").alias("violations"),
-                            )
-                            for k, n in structs
-                        ]
-                    )
-                )
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "check_name string, column_name string, violations bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("violations") > 0)
+    result = "check_name string, column_name string, violations bigint"
+    expected = template.schema.names
+    columns = [("missing_column", c, 1) for c in expected if c not in df.columns] + [("extra_column", c, 1) for c in df.columns if c not in expected]
+    counts = {("null", c): missing(df, c) for c in template.required if c in df.columns}
+    for c, (low, high) in template.limits.items():
+        if c in df.columns:
+            counts["below_min", c] = ~missing(df, c) & (F.col(c) < F.lit(low))
+            counts["above_max", c] = ~missing(df, c) & (F.col(c) > F.lit(high))
+    found = df.sparkSession.createDataFrame(columns, result)
+    if counts:
+        wide = df.agg(*[count_if(bad).alias(f"n{i}") for i, bad in enumerate(counts.values())])
+        rows = [F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("violations")) for i, (check, c) in enumerate(counts)]
+        found = found.union(wide.select(F.inline(F.array(*rows))))
+    for c, values in template.allowed.items():
+        if c in df.columns:
+            unknown = df.where(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(*values))
+            found = found.union(unknown.agg(F.lit("unknown_category"), F.lit(c), F.count_distinct(c)))
+    return found.where("violations > 0")

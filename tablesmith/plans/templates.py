@@ -1,203 +1,98 @@
-"""Semantic table schemas, the built-in domain templates, and the rules a schema implies.
+"""Built-in templates: what an uploaded table of a known domain should look like.
 
-Templates are plain arguments to the operators. Their columns, bounds,
-category lists and domain rules are kept together here so they can be
-replaced in one place.
+A template is a Spark schema with, beside it, the limits and lists of values that a
+schema cannot hold, and the rules its rows must keep. Rules that can mend a row carry
+their repair.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from tablesmith.operators.repair import Repair
 from tablesmith.operators.validate import Rule
 
+Bounds = dict[str, tuple[float, float]]
+
 
 @dataclass(frozen=True)
-class ColumnRule:
-    """A rule declared on a column: positive, range, unique, increasing or proportional."""
+class Template:
+    """``limits`` are inclusive, ``allowed`` lists the values of a column, and ``ids`` name one row each."""
 
-    kind: str
-    target: str | None = None
-    lo: float | None = None
-    hi: float | None = None
+    schema: StructType
+    limits: Bounds
+    allowed: dict[str, tuple[str, ...]]
+    ids: tuple[str, ...] = ()
+    rules: tuple[Rule, ...] = ()
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that may hold no missing value."""
+        return [f.name for f in self.schema if not f.nullable]
 
-@dataclass(frozen=True)
-class ColumnSpec:
-    name: str
-    semantic_type: str  # categorical | continuous | datetime | geospatial | id | boolean
-    nullable: bool = True
-    rules: tuple[ColumnRule, ...] = ()
-    categories: tuple[str, ...] = ()
-    min: float | None = None
-    max: float | None = None
-    date_format: str | None = None
-    description: str = ""
 
+def within(limits: Bounds) -> tuple[Rule, ...]:
+    """A range rule for each limited column."""
+    return tuple(Rule("range", column, lo=low, hi=high) for column, (low, high) in limits.items())
 
-@dataclass(frozen=True)
-class TableSchema:
-    name: str
-    domain: str
-    columns: tuple[ColumnSpec, ...]
-    description: str = ""
-    table_rules: tuple[str, ...] = field(default=())
-
-    def column(self, name: str) -> ColumnSpec:
-        for c in self.columns:
-            if c.name == name:
-                return c
-        raise KeyError(name)
-
-    def spark_schema(self) -> T.StructType:
-        """Physical types implied by the semantic types."""
-        kinds = {
-            "categorical": T.StringType(),
-            "id": T.StringType(),
-            "continuous": T.DoubleType(),
-            "geospatial": T.DoubleType(),
-            "boolean": T.BooleanType(),
-        }
-        fields = []
-        for c in self.columns:
-            if c.semantic_type == "datetime":
-                t = T.DateType() if c.date_format in (None, "%Y-%m-%d", "yyyy-MM-dd") else T.TimestampNTZType()
-            else:
-                t = kinds[c.semantic_type]
-            fields.append(T.StructField(c.name, t, c.nullable))
-        return T.StructType(fields)
-
-
-def _positive() -> ColumnRule:
-    return ColumnRule("positive")
-
-
-# Mining production template: columns, bounds, allowed sites and declared rules.
-MINING = TableSchema(
-    name="mining_production",
-    domain="mining",
-    description="Daily production reports of mine sites",
-    columns=(
-        ColumnSpec("mine_id", "categorical", False, categories=("MINE001", "MINE002", "MINE003", "MINE004")),
-        ColumnSpec("date", "datetime", False, rules=(ColumnRule("increasing"),), date_format="%Y-%m-%d"),
-        ColumnSpec("tonnage", "continuous", False, rules=(_positive(),), min=0.0, max=2000.0),
-        ColumnSpec(
-            "energy_used",
-            "continuous",
-            False,
-            rules=(_positive(), ColumnRule("proportional", target="tonnage", lo=2.5, hi=3.5)),
-            min=0.0,
-            max=5000.0,
-        ),
-        ColumnSpec("ore_grade", "continuous", False, min=0.5, max=5.0),
-        ColumnSpec("equipment_hours", "continuous", False, min=8.0, max=24.0),
-        ColumnSpec("maintenance_cost", "continuous", False, min=500.0, max=2000.0),
+
+def _columns(required: dict[str, str], optional: dict[str, str] | None = None) -> StructType:
+    """A schema from column names and Spark's type names."""
+    schema = StructType()
+    for nullable, columns in ((False, required), (True, optional or {})):
+        for name, kind in columns.items():
+            schema = schema.add(name, kind, nullable)
+    return schema
+
+
+_MINING_LIMITS = {
+    "tonnage": (0.0, 2000.0),
+    "energy_used": (0.0, 5000.0),
+    "ore_grade": (0.5, 5.0),
+    "equipment_hours": (8.0, 24.0),
+    "maintenance_cost": (500.0, 2000.0),
+}
+MINING = Template(
+    schema=_columns({"mine_id": "string", "date": "date"} | dict.fromkeys(_MINING_LIMITS, "double")),
+    limits=_MINING_LIMITS,
+    allowed={"mine_id": ("MINE001", "MINE002", "MINE003", "MINE004")},
+    rules=(
+        *within(_MINING_LIMITS),
+        Rule("non_negative", "tonnage"),
+        Rule("non_negative", "energy_used"),
+        Rule("increasing", "date"),
+        Rule("ratio", "energy_used", name="proportional", other="tonnage", lo=2.5, hi=3.5),
+        Rule("ratio", "energy_used", name="mining_domain", other="tonnage", lo=2.0, hi=4.0, empty_ok=True, repair=Repair("ratio", "energy_used", "tonnage", 2.5, 3.5)),
     ),
 )
 
-# Healthcare patient template.
-HEALTHCARE = TableSchema(
-    name="patient_records",
-    domain="healthcare",
-    description="Patient registrations",
-    columns=(
-        ColumnSpec("patient_id", "id", False, rules=(ColumnRule("unique"),)),
-        ColumnSpec("age", "continuous", False, min=0.0, max=120.0),
-        ColumnSpec("gender", "categorical", False, categories=("Male", "Female", "Other")),
-        ColumnSpec("blood_pressure_systolic", "continuous", True, min=80.0, max=200.0),
-        ColumnSpec("blood_pressure_diastolic", "continuous", True, min=50.0, max=120.0),
-        ColumnSpec(
-            "diagnosis",
-            "categorical",
-            True,
-            categories=("Healthy", "Hypertension", "Diabetes", "Heart Disease", "Other"),
-        ),
+_HEALTHCARE_LIMITS = {"age": (0.0, 120.0), "blood_pressure_systolic": (80.0, 200.0), "blood_pressure_diastolic": (50.0, 120.0)}
+HEALTHCARE = Template(
+    schema=_columns(
+        {"patient_id": "string", "age": "double", "gender": "string"},
+        {"blood_pressure_systolic": "double", "blood_pressure_diastolic": "double", "diagnosis": "string"},
+    ),
+    limits=_HEALTHCARE_LIMITS,
+    allowed={"gender": ("Male", "Female", "Other"), "diagnosis": ("Healthy", "Hypertension", "Diabetes", "Heart Disease", "Other")},
+    ids=("patient_id",),
+    rules=(
+        Rule("unique", "patient_id"),
+        *within(_HEALTHCARE_LIMITS),
+        Rule("greater", "blood_pressure_systolic", name="healthcare_domain", other="blood_pressure_diastolic", repair=Repair("greater", "blood_pressure_systolic", "blood_pressure_diastolic", 10.0, 30.0)),
     ),
 )
 
-# Energy station output template.
-ENERGY = TableSchema(
-    name="station_output",
-    domain="energy",
-    description="Power station output readings",
-    columns=(
-        ColumnSpec("station_id", "categorical", False, categories=("STATION_A", "STATION_B", "STATION_C")),
-        ColumnSpec("timestamp", "datetime", False, date_format="%Y-%m-%d %H:%M:%S"),
-        ColumnSpec("power_output", "continuous", False, min=0.0, max=1000.0),
-        ColumnSpec("max_capacity", "continuous", False, min=500.0, max=1000.0),
-        ColumnSpec("efficiency", "continuous", False, min=70.0, max=95.0),
+_ENERGY_LIMITS = {"power_output": (0.0, 1000.0), "max_capacity": (500.0, 1000.0), "efficiency": (70.0, 95.0)}
+ENERGY = Template(
+    schema=_columns({"station_id": "string", "timestamp": "timestamp_ntz"} | dict.fromkeys(_ENERGY_LIMITS, "double")),
+    limits=_ENERGY_LIMITS,
+    allowed={"station_id": ("STATION_A", "STATION_B", "STATION_C")},
+    rules=(
+        *within(_ENERGY_LIMITS),
+        Rule("at_most", "power_output", name="energy_domain", other="max_capacity", repair=Repair("cap", "power_output", "max_capacity", 0.7, 0.95)),
     ),
 )
 
 TEMPLATES = {"mining": MINING, "healthcare": HEALTHCARE, "energy": ENERGY}
-
-# Built-in domain rules: the check and, where one exists, its repair.
-DOMAIN_RULES = {
-    "mining": Rule(
-        "ratio",
-        "energy_used",
-        name="mining_domain",
-        lo=2.0,
-        hi=4.0,
-        other="tonnage",
-        empty_ok=True,
-        repair=Repair("ratio", "energy_used", "tonnage", 2.5, 3.5),
-    ),
-    "healthcare": Rule(
-        "greater",
-        "blood_pressure_systolic",
-        name="healthcare_domain",
-        other="blood_pressure_diastolic",
-        repair=Repair("greater", "blood_pressure_systolic", "blood_pressure_diastolic", 10.0, 30.0),
-    ),
-    "energy": Rule(
-        "at_most",
-        "power_output",
-        name="energy_domain",
-        other="max_capacity",
-        repair=Repair("cap", "power_output", "max_capacity", 0.7, 0.95),
-    ),
-}
-
-
-def derive_rules(schema: TableSchema) -> list[Rule]:
-    """The rules a schema implies, in order.
-
-    Per column: a range rule if it is continuous with both bounds, a unique
-    rule if it is an id, then its declared rules (positive, range with the
-    column's bounds by default, unique, increasing, proportional with a 0.5-2.0
-    band by default). After all columns: the domain's built-in rule.
-    """
-    rules: list[Rule] = []
-    for c in schema.columns:
-        if c.semantic_type == "continuous" and c.min is not None and c.max is not None:
-            rules.append(Rule("range", c.name, lo=c.min, hi=c.max))
-        if c.semantic_type == "id":
-            rules.append(Rule("unique", c.name))
-        for r in c.rules:
-            if r.kind == "positive":
-                rules.append(Rule("non_negative", c.name))
-            elif r.kind == "range":
-                lo = r.lo if r.lo is not None else c.min
-                hi = r.hi if r.hi is not None else c.max
-                rules.append(Rule("range", c.name, lo=lo, hi=hi))
-            elif r.kind == "unique":
-                rules.append(Rule("unique", c.name))
-            elif r.kind == "increasing":
-                rules.append(Rule("increasing", c.name))
-            elif r.kind == "proportional":
-                if r.target is None:
-                    raise ValueError(f"proportional rule on {c.name} needs a target")
-                lo = 0.5 if r.lo is None else r.lo
-                hi = 2.0 if r.hi is None else r.hi
-                rules.append(Rule("ratio", c.name, name="proportional", lo=lo, hi=hi, other=r.target))
-            elif r.kind == "custom":
-                continue
-            else:
-                raise ValueError(f"unknown column rule: {r.kind}")
-    if schema.domain in DOMAIN_RULES:
-        rules.append(DOMAIN_RULES[schema.domain])
-    return rules

@@ -6,11 +6,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_COL = "_file"
 POS_COL = "_pos"
+CONTENT_COL = "_content"
+COPY_COL = "_copy"
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,24 +27,35 @@ def table_glob(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, position: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet``.
 
-    With ``position=True`` two extra columns give each row's stored position:
-    ``_file`` (file name) and ``_pos`` (row index inside that file). Together
-    they order rows as stored (files by name, then position) and give every
-    row, repeats included, a key that does not depend on partitioning.
+    With ``position=True`` two extra columns give each row's stored position: ``_file``
+    (the file's path) and ``_pos`` (row index inside that file). Together they order rows as
+    stored. They change with the layout of the files, so draws use ``content_key`` or
+    ``number_rows`` instead.
     """
     df = spark.read.parquet(table_path(root, name))
     if position:
         df = df.select(
             "*",
-            F.col("_metadata.file_name").alias(FILE_COL),
+            F.col("_metadata.file_path").alias(FILE_COL),
             F.col("_metadata.row_index").alias(POS_COL),
         )
     return df
 
 
-def position_key(df: DataFrame) -> list:
-    """Row-key columns for keyed draws on a table read with ``position=True``."""
-    return [F.col(FILE_COL), F.col(POS_COL)]
+def content_key(df: DataFrame) -> list[Column]:
+    """A key for keyed draws that depends on a row's values only, not on where it is stored. Copies share it."""
+    columns = [c for c in df.columns if c not in (FILE_COL, POS_COL, CONTENT_COL, COPY_COL)]
+    nulls = [F.when(F.col(c).isNull(), i) for i, c in enumerate(columns)]
+    return [F.xxhash64(F.concat_ws(",", *[n.cast("string") for n in nulls]), *columns)]
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """Add ``_content``, a hash of the row's values, and ``_copy``, its number among equal rows.
+
+    Together they tell all rows apart, and any storage of the same rows gives the same keys.
+    """
+    df = df.withColumn(CONTENT_COL, content_key(df)[0])
+    return df.withColumn(COPY_COL, F.row_number().over(Window.partitionBy(CONTENT_COL).orderBy(CONTENT_COL)))
 
 
 def output_root(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators import repair as rp
 from tablesmith.operators import validate as va
-from tablesmith.plans.templates import MINING, derive_rules
+from tablesmith.plans.templates import MINING
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,7 @@ def test_repair_is_partition_independent(edges):
 
 
 def test_mining_template_rules_and_repair(spark):
-    rules = derive_rules(MINING)
+    rules = MINING.rules
     assert [(r.rule_name, r.column) for r in rules].count(("range", "tonnage")) == 1
     assert len(rules) == 10
     rows = [("MINE001", "2025-01-01", 100.0, 100.0, 1.0, 10.0, 600.0), ("MINE001", "2025-01-02", 0.0, 5.0, 1.0, 10.0, 600.0)]
@@ -95,3 +95,19 @@ def test_custom_rules_report_broken_expressions(spark):
     rows = {r["rule"]: r for r in va.check_custom(df, [("sane", "t BETWEEN 0 AND 150"), ("broken", "no_such_column > 1")]).collect()}
     assert rows["sane"]["violations"] == 2
     assert rows["broken"]["violations"] is None and rows["broken"]["valid"] is False
+
+
+def test_broken_rules_leave_the_others_alone(spark):
+    df = spark.createDataFrame([(1.0, 0, "7", 1), (-2.0, 1, "x", 2)], "t double, flag int, word string, pos int")
+    custom = {
+        r["rule"]: (r["checked"], r["violations"], r["valid"])
+        for r in va.check_custom(df, [("fine", "t > 0"), ("divides", "1 / flag = 1"), ("casts", "cast(word as int) = 7"), ("number", "t + 1"), ("unparsed", "t >"), ("absent", "u > 1")]).collect()
+    }
+    assert custom.pop("fine") == (2, 1, False)
+    assert set(custom.values()) == {(2, None, False)}
+    rules = [va.Rule("non_negative", "t"), va.Rule("range", "absent", lo=0, hi=1), va.Rule("unique", "gone"), va.Rule("increasing", "missing"), va.Rule("unique", "flag"), va.Rule("greater", "t", other="nowhere")]
+    rows = {(r["rule"], r["column_name"]): r for r in va.validate_rules(df, rules, ["pos"]).collect()}
+    assert rows["non_negative", "t"]["violations"] == 1 and rows["unique", "flag"]["valid"]
+    broken = [("range", "absent"), ("unique", "gone"), ("increasing", "missing"), ("greater", "t")]
+    assert all(rows[k]["violations"] is None and not rows[k]["valid"] for k in broken)
+    assert not any(r["table_valid"] for r in rows.values())

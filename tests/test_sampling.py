@@ -8,6 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tablesmith.operators import prepare as pr
+from tablesmith.operators.repair import repair_ratio
+from tablesmith.sources.tables import content_key, number_rows, read_table
 
 
 def _rows(spark, n=1000):
@@ -55,3 +57,21 @@ def test_encode_labels_shared_code_point_order(spark):
     syn = spark.createDataFrame([("B",), ("a ",)], "m string")
     codes = {r["value"]: r["code"] for r in pr.encode_labels(real, syn).collect()}
     assert codes == {"B": 0, "a": 1, "a ": 2, "b": 3, "nan": 4}
+
+
+def test_any_storage_of_the_same_rows_gives_the_same_draws(spark, tmp_path):
+    rows = [(i % 900, None if i % 5 else float(i % 7), "ab"[i % 2]) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k bigint, v double, side string")
+    df.coalesce(1).write.parquet(str(tmp_path / "one.parquet"))
+    df.repartition(3).write.parquet(str(tmp_path / "three.parquet"))
+    df.write.partitionBy("side").parquet(str(tmp_path / "folders.parquet"))
+    samples, splits, repairs = [], [], []
+    for name in ("one", "three", "folders"):
+        stored = read_table(spark, str(tmp_path), name).select("k", "v", "side")
+        keyed = number_rows(stored)
+        samples.append(sorted(map(str, pr.sample_exact(keyed, 701, ["_content", "_copy"]).drop("_content", "_copy").collect())))
+        splits.append(sorted(map(str, pr.holdout_split(keyed, ["_content", "_copy"]).drop("_content", "_copy").collect())))
+        repairs.append(sorted(map(str, repair_ratio(stored, "v", "k", content_key(stored), 1, (2.5, 3.5)).collect())))
+    assert len(samples[0]) == 701
+    for found in (samples, splits, repairs):
+        assert found[0] == found[1] == found[2]
