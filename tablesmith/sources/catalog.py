@@ -9,6 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.sources.tables import read_if_present
+
 CATALOG_SCHEMA = (
     "dataset_id bigint, name string, description string, size_bytes bigint, created_at timestamp_ntz, uploaded_by string"
 )
@@ -34,11 +36,7 @@ def bytes_written(spark: SparkSession, path: str) -> int:
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    path = catalog_path(root)
-    try:
-        return spark.read.schema(CATALOG_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], CATALOG_SCHEMA)
+    return read_if_present(spark, catalog_path(root), CATALOG_SCHEMA)
 
 
 def publish_dataset(

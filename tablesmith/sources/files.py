@@ -31,6 +31,9 @@ CSV_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
+#: Column that takes the text of rows that do not fit the header.
+_BROKEN = "_broken_row"
+
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -57,41 +60,54 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", "true").option("preferDate", "true").csv(path)
 
 
-def read_upload(
-    spark: SparkSession, path: str, min_rows: int = 5, min_cols: int = 2, schema: T.StructType | None = None
-) -> DataFrame:
+def read_upload(spark: SparkSession, path: str, min_rows: int = 5, min_cols: int = 2, types: T.StructType | None = None) -> DataFrame:
     """A UTF-8 CSV upload with a header row, or ``RejectedUpload``.
 
-    Rejects a file that is empty, cannot be parsed, has fewer than
-    ``min_cols`` columns or fewer than ``min_rows`` data rows. Text stays
-    exactly as in the file; empty fields become null.
+    Rejects a file that is empty, cannot be parsed to its end, has fewer than ``min_cols``
+    columns or fewer than ``min_rows`` data rows. Text stays exactly as in the file; empty
+    fields become null. With ``types``, every column is read as text, to be typed by
+    ``split_by_types``; otherwise types are inferred. Quoted fields may hold line breaks, so
+    one file is read by one task: a large upload should come as several files.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BROKEN})
+    names = reader.csv(path).columns
+    if len(names) < min_cols:
+        raise RejectedUpload(f"{len(names)} columns, at least {min_cols} needed")
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    every_field = F.max(F.xxhash64(*[F.col(f"`{n}`") for n in names]))  # else Spark parses only what a count needs
+    read = reader.schema(T.StructType([*text, T.StructField(_BROKEN, T.StringType())])).csv(path)
+    found = read.agg(F.count("*").alias("rows"), F.count(_BROKEN).alias("broken"), every_field).first()
+    if found["broken"]:
+        raise RejectedUpload(f"{found['broken']} rows do not have the header's {len(names)} fields")
+    if found["rows"] < min_rows:
+        raise RejectedUpload(f"{found['rows']} data rows, at least {min_rows} needed")
+    return read_csv(spark, path, text if types is not None else None)
+
+
+def split_by_types(df: DataFrame, types: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows whose fields fit their types, the other rows as text with ``bad_columns``).
+
+    Columns that ``types`` does not name stay text.
     """
-    try:
-        df = read_csv(spark, path, schema)
-        cols = df.columns
-    except Exception as e:
-        raise RejectedUpload(f"cannot read {path}: {e}") from e
-    if len(cols) < min_cols:
-        raise RejectedUpload(f"{len(cols)} columns, at least {min_cols} needed")
-    try:
-        rows = df.limit(min_rows).count()
-    except Exception as e:
-        raise RejectedUpload(f"malformed CSV: {e}") from e
-    if rows < min_rows:
-        raise RejectedUpload(f"{rows} data rows, at least {min_rows} needed")
-    return df
-
-
-def ingest_upload(spark: SparkSession, path: str, target: str, min_rows: int = 5, min_cols: int = 2) -> DataFrame:
+    kinds = {f.name: f.dataType for f in types if not isinstance(f.dataType, T.StringType)}
+    typed = {c: F.col(f"`{c}`").try_cast(kinds[c]) for c in df.columns if c in kinds}
+    bad = F.array_compact(F.array(*[F.when(F.col(f"`{c}`").isNotNull() & v.isNull(), c) for c, v in typed.items()]).cast("array<string>"))
+    fits = F.size(bad) == 0
+    return df.where(fits).select(*[typed.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns]), df.where(~fits).withColumn("bad_columns", bad)
+
+
+def ingest_upload(spark: SparkSession, path: str, target: str, min_rows: int = 5, min_cols: int = 2, types: T.StructType | None = None) -> DataFrame:
     """Validate an upload and store the accepted rows as a Parquet table at ``target``.
 
-    Nothing is written when the file is rejected. Returns the stored table.
+    The file is read to its end before anything is written, so a rejected one leaves no
+    trace and a corrected one can be loaded to the same place. With ``types``, rows with a
+    field that does not fit go to ``<target>_quarantine``. Returns the stored table.
     """
-    df = read_upload(spark, path, min_rows, min_cols)
-    try:
-        df.write.mode("errorifexists").parquet(target)
-    except Exception as e:
-        raise RejectedUpload(f"malformed CSV: {e}") from e
+    df = read_upload(spark, path, min_rows, min_cols, types)
+    if types is not None:
+        df, unfit = split_by_types(df, types)
+        unfit.write.parquet(f"{target}_quarantine")
+    df.write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -6,8 +6,10 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILE_COL = "_file"
 POS_COL = "_pos"
@@ -42,6 +44,16 @@ def read_table(spark: SparkSession, root: str, name: str, position: bool = False
     return df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet. Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def content_key(df: DataFrame) -> list[Column]:
     """A key for keyed draws that depends on a row's values only, not on where it is stored. Copies share it."""
     columns = [c for c in df.columns if c not in (FILE_COL, POS_COL, CONTENT_COL, COPY_COL)]

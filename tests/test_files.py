@@ -10,6 +10,7 @@ import tempfile
 import duckdb
 import pytest
 
+from tablesmith.plans.templates import MINING
 from tablesmith.sources import catalog as cat
 from tablesmith.sources import files
 
@@ -102,3 +103,32 @@ def test_publish_and_search(spark):
     )
     ids = [r["dataset_id"] for r in cat.search_datasets(catalog, "ORE", 50).collect()]
     assert ids == [5, 3, 1]
+
+
+def test_typed_upload_and_retry_after_a_malformed_file(spark):
+    """The files are made up: one has a broken row near its end, the other is its correction."""
+    root = _fresh()
+    upload, target = os.path.join(root, "upload.csv"), os.path.join(root, "table")
+    rows = ["mine_id,date,tonnage", '007,2025-01-01,12', '" 8",2025-01-02,', *[f"{i},2025-02-01,{i}" for i in range(300)]]
+    with open(upload, "w") as f:
+        f.write("\n".join([*rows, "9,2025-03-01,1,surplus,fields", "10,2025-03-01,1"]))
+    with pytest.raises(files.RejectedUpload):
+        files.ingest_upload(spark, upload, target, types=MINING.schema)
+    assert os.listdir(root) == ["upload.csv"]
+    with open(upload, "w") as f:
+        f.write("\n".join([*rows, "9,2025-03-01,many"]))
+    out = files.ingest_upload(spark, upload, target, types=MINING.schema)
+    assert [f.dataType.simpleString() for f in out.schema] == ["string", "date", "double"]
+    assert out.count() == 302 and out.where("mine_id = '007' and tonnage = 12").count() == 1
+    unfit = spark.read.parquet(target + "_quarantine").collect()
+    assert [(r.mine_id, r.tonnage, r.bad_columns) for r in unfit] == [("9", "many", ["tonnage"])]
+
+
+def test_a_damaged_catalog_is_an_error_and_an_absent_one_is_empty(spark):
+    root = _fresh()
+    assert cat.read_catalog(spark, root).count() == 0
+    os.makedirs(cat.catalog_path(root))
+    with open(os.path.join(cat.catalog_path(root), "part-0.parquet"), "w") as f:
+        f.write("made-up content that is no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        cat.read_catalog(spark, root).collect()
