@@ -4,6 +4,7 @@ candidates stored in ``synthetic_production`` (one candidate per ``candidate_id`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.operators import evaluate as ev
 from tablesmith.sources.tables import read_table
@@ -71,3 +72,12 @@ def null_rate_drift(spark: SparkSession, root: str) -> DataFrame:
     """Missing-value share per column, production against each candidate."""
     real, syn = production_pair(spark, root)
     return ev.null_rate_drift(real, syn)
+
+
+def ks_by_mine(spark: SparkSession, root: str) -> DataFrame:
+    """KS statistic per candidate, mine and measure, to show which sites a candidate misrepresents.
+
+    Mine ids compare in upper case and without surrounding spaces.
+    """
+    real, syn = (df.withColumn("mine_id", F.upper(F.trim("mine_id"))) for df in production_pair(spark, root))
+    return ev.ks_by_group(real, syn, "mine_id")

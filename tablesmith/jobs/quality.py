@@ -200,6 +200,24 @@ def equipment_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def telemetry_rule_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each machine's daily rate of rule violations over first arrivals, to spot equipment that degrades."""
+    t, e = F.col("tonnage_processed"), F.col("energy_consumption_kwh")
+    raw = read_table(spark, root, "equipment_telemetry")
+    df = first_arrivals(raw.select("reading_id", "received_at", "equipment_id", "timestamp", "tonnage_processed", "energy_consumption_kwh"))
+    moved = F.coalesce((t > 0) & ~F.isnan(t), F.lit(False))
+    ratio = F.try_divide(e, t)
+    rules = {
+        "tonnage_non_negative": (F.lit(True), missing(df, "tonnage_processed") | (t < 0)),
+        "energy_non_negative": (F.lit(True), missing(df, "energy_consumption_kwh") | (e < 0)),
+        "energy_ratio": (moved, missing(df, "energy_consumption_kwh") | ~ratio.between(2, 4)),
+    }
+    counts = [F.struct(F.lit(name).alias("rule"), count_if(subject).alias("checked"), count_if(subject & fails).alias("violations")) for name, (subject, fails) in rules.items()]
+    days = df.groupBy("equipment_id", F.to_date("timestamp").alias("day")).agg(F.array(*counts).alias("rules"))
+    rows = days.select("equipment_id", "day", F.inline("rules")).where("checked > 0")
+    return rows.withColumn("violation_rate", F.col("violations") / F.col("checked"))
+
+
 def vitals_patient_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per patient over distinct bedside readings: readings, missing pressures and readings
     whose systolic pressure is not above the diastolic."""

@@ -21,3 +21,8 @@ def recommend(spark: SparkSession, root: str) -> DataFrame:
 def rank_stored_runs(spark: SparkSession, root: str) -> DataFrame:
     """Best run, mean score and counts above 70 and 80 per dataset."""
     return sc.rank_stored_runs(read_table(spark, root, "evaluation_runs"))
+
+
+def marketplace_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every downloadable dataset with its size and best quality grade."""
+    return sc.listings(read_table(spark, root, "dataset_catalog"), read_table(spark, root, "evaluation_runs"))

@@ -39,46 +39,50 @@ def text_long(df: DataFrame, cols: list[str], id_cols: list[str]) -> DataFrame:
     return wide.unpivot(id_cols, cols, "column_name", "value").filter(F.col("value").isNotNull())
 
 
-def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, buckets: int | None = None) -> DataFrame:
-    """Two-sample Kolmogorov-Smirnov test per candidate and shared numeric column.
+def _largest_gaps(real: DataFrame, syn: DataFrame, by: str, keys: list[str], b: int) -> DataFrame:
+    """(by, keys..., ks_statistic, n_real, n_syn) from long tables of (keys..., value) and (by, keys..., value).
 
     D is exact. Both sides are reduced to distinct (column, value, count) rows;
     the real running count R(x) is computed once per column over the merged
     value points, and each candidate's running count S(x) over its own
     points. Between two consecutive synthetic values S is constant and R only
     grows, so the largest gap is found at synthetic points: |R(x) - S(x)| and
-    |R(x-) - S(x-)|. Real values are never copied per candidate. ``buckets``
-    splits each running sum into that many ranges (default: one per two
-    million input rows).
+    |R(x-) - S(x-)|. Real values are never copied per candidate.
     """
-    b = buckets or auto_buckets(real, syn)
-    cols = shared_numeric_columns(real, syn, exclude=(by,))
-    rl = numeric_long(real, cols, [])
-    sl = numeric_long(syn, cols, [by])
-    rc = rl.groupBy("column_name", "value").agg(F.count("*").alias("rc"))
-    sc = sl.groupBy(by, "column_name", "value").agg(F.count("*").alias("sc"))
-    n_real = rc.groupBy("column_name").agg(F.sum("rc").alias("n_real"))
-    n_syn = sc.groupBy(by, "column_name").agg(F.sum("sc").alias("n_syn"))
+    rc = real.groupBy(*keys, "value").agg(F.count("*").alias("rc"))
+    sc = syn.groupBy(by, *keys, "value").agg(F.count("*").alias("sc"))
+    n_real = rc.groupBy(*keys).agg(F.sum("rc").alias("n_real"))
+    n_syn = sc.groupBy(by, *keys).agg(F.sum("sc").alias("n_syn"))
 
     points = (
-        rc.unionByName(sc.select("column_name", "value", F.lit(0).cast("bigint").alias("rc")))
-        .groupBy("column_name", "value")
+        rc.unionByName(sc.select(*keys, "value", F.lit(0).cast("bigint").alias("rc")))
+        .groupBy(*keys, "value")
         .agg(F.sum("rc").alias("rc"))
     )
-    points = cumulative_counts(points, ["column_name"], "value", "rc", "r_cum", b)
-    x = sc.join(points, on=["column_name", "value"], how="inner")
-    x = cumulative_counts(x, [by, "column_name"], "value", "sc", "s_cum", b)
-    x = x.join(n_real, on="column_name", how="inner").join(n_syn, on=[by, "column_name"], how="inner")
+    points = cumulative_counts(points, keys, "value", "rc", "r_cum", b)
+    x = sc.join(points, on=[*keys, "value"], how="inner")
+    x = cumulative_counts(x, [by, *keys], "value", "sc", "s_cum", b)
+    x = x.join(n_real, on=keys, how="inner").join(n_syn, on=[by, *keys], how="inner")
     fr = F.col("r_cum") / F.col("n_real")
     fr_before = (F.col("r_cum") - F.col("rc")) / F.col("n_real")
     fs = F.col("s_cum") / F.col("n_syn")
     fs_before = (F.col("s_cum") - F.col("sc")) / F.col("n_syn")
     gap = F.greatest(F.abs(fr - fs), F.abs(fr_before - fs_before))
-    d = x.groupBy(by, "column_name").agg(
+    return x.groupBy(by, *keys).agg(
         F.max(gap).alias("ks_statistic"),
         F.first("n_real").alias("n_real"),
         F.first("n_syn").alias("n_syn"),
     )
+
+
+def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, buckets: int | None = None) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test per candidate and shared numeric column.
+
+    ``buckets`` splits each running sum into that many ranges (default: one per two
+    million input rows).
+    """
+    cols = shared_numeric_columns(real, syn, exclude=(by,))
+    d = _largest_gaps(numeric_long(real, cols, []), numeric_long(syn, cols, [by]), by, ["column_name"], buckets or auto_buckets(real, syn))
     p = ks_p_value(F.col("ks_statistic"), F.col("n_real"), F.col("n_syn"))
     return d.select(
         by,
@@ -90,6 +94,23 @@ def ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, buckets: int |
     ).withColumn("similar", F.col("p_value") > F.lit(0.05))
 
 
+def ks_by_group(real: DataFrame, syn: DataFrame, group: str, by: str = CANDIDATE, buckets: int | None = None) -> DataFrame:
+    """KS statistic per candidate, group and numeric column; null where either side has no value.
+
+    Every group of the real table is listed for every candidate, so one that a candidate
+    lacks still shows.
+    """
+    cols = shared_numeric_columns(real, syn, exclude=(by,))
+    keys = [group, "column_name"]
+    rl, sl = numeric_long(real, cols, [group]), numeric_long(syn, cols, [by, group])
+    gaps = _largest_gaps(rl, sl, by, keys, buckets or auto_buckets(real, syn)).select(by, *keys, "ks_statistic")
+    names = F.array(*[F.lit(r[0]) for r in syn.select(by).distinct().collect()])
+    n_real = rl.groupBy(*keys).agg(F.count("*").alias("n_real")).withColumn(by, F.explode(names))
+    n_syn = sl.groupBy(by, *keys).agg(F.count("*").alias("n_syn"))
+    both = n_real.join(n_syn, [by, *keys], "full").join(gaps, [by, *keys], "left")
+    return both.select(by, *keys, F.coalesce("n_real", F.lit(0)).alias("n_real"), F.coalesce("n_syn", F.lit(0)).alias("n_syn"), "ks_statistic")
+
+
 def approx_ks_test(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, grid: int = 1000) -> DataFrame:
     """Kolmogorov-Smirnov distance estimated from quantile sketches.
 

@@ -91,3 +91,20 @@ def rank_stored_runs(runs: DataFrame, key: str = "run_id") -> DataFrame:
         "runs_above_70",
         "runs_above_80",
     )
+
+
+def listings(catalog: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each downloadable dataset with its size and the best overall score and grade of its runs.
+
+    Downloadable are entries whose name ends with '.csv' and does not start with 'tmp_'. A
+    missing component counts as 0. An entry without runs stays, with no score.
+    """
+    parts = [F.nanvl(c, F.lit(0.0)) for c in ("statistical_score", "utility_score", "privacy_score")]
+    best = runs.dropDuplicates(["run_id"]).groupBy("dataset_id").agg(F.count("*").alias("runs"), F.max(overall_score(*parts)).alias("best"))
+    found = catalog.where(F.col("name").endswith(".csv") & ~F.col("name").startswith("tmp_")).join(best, "dataset_id", "left")
+    return found.select(
+        "dataset_id", "name", "size_bytes", "created_at",
+        F.coalesce("runs", F.lit(0)).alias("runs"),
+        F.round("best", 2).alias("best_overall"),
+        F.when(F.col("best").isNotNull(), scorecard_grade(F.col("best"))).alias("grade"),
+    )
