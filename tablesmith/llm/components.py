@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns
-    loops = edges.where(F.col(a) == F.col(b)).select(F.col(a).alias("node"))
-    edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    given = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    loops, edges = given.where("a = b").select(F.col("a").alias("node")), given.where("a != b")
     before = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
