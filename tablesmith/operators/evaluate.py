@@ -320,16 +320,17 @@ def categorical_drift(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, eps:
     )
 
 
-def statistical_scores(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) -> DataFrame:
+def statistical_scores(real: DataFrame, syn: DataFrame, by: str = CANDIDATE, tests: DataFrame | None = None, similarity: DataFrame | None = None) -> DataFrame:
     """Unrounded statistical component per candidate: ks, correlation and their mean.
 
     ks = 100 x share of compared columns that are similar (50 if none);
     correlation = max(0, 100 x similarity), 0 if undefined, 50 with fewer
-    than two shared numeric columns; statistical = their mean.
+    than two shared numeric columns; statistical = their mean. ``tests`` and ``similarity``
+    are the results of ``ks_test`` and ``correlation_similarity``, if they are at hand.
     """
     k = len(shared_numeric_columns(real, syn, exclude=(by,)))
     cands = syn.select(by).distinct()
-    ks = ks_test(real, syn, by).groupBy(by).agg(
+    ks = (tests if tests is not None else ks_test(real, syn, by)).groupBy(by).agg(
         F.count("*").alias("compared"),
         F.sum(F.when(F.col("similar"), 1).otherwise(0)).alias("n_similar"),
     )
@@ -339,7 +340,7 @@ def statistical_scores(real: DataFrame, syn: DataFrame, by: str = CANDIDATE) ->
     if k < 2:
         x = x.withColumn("_corr", F.lit(50.0))
     else:
-        sim = correlation_similarity(real, syn, by).select(by, "similarity")
+        sim = (similarity if similarity is not None else correlation_similarity(real, syn, by)).select(by, "similarity")
         x = x.join(sim, on=by, how="left").withColumn(
             "_corr", F.coalesce(F.greatest(F.lit(0.0), F.lit(100.0) * F.col("similarity")), F.lit(0.0))
         )
