@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions.columns import missing, numeric_columns, shared_numeric_columns
+from tablesmith.functions.columns import missing, shared_numeric_columns
 from tablesmith.operators.ranks import auto_buckets, cumulative_counts
 
 
@@ -168,7 +168,3 @@ def standardize(real: DataFrame, syn: DataFrame, by: str = "candidate_id", keep:
         *[scaled(syn, c, params).alias(c) for c in cols],
     )
     return r.unionByName(s)
-
-
-def numeric_feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return numeric_columns(df, tuple(exclude))
