@@ -32,8 +32,8 @@ _LOW = np.uint64((1 << 24) - 1)
 _SAMPLE_DOCUMENTS = 20_000
 _COMMON = 0.005
 
-#: One entry: the hash of its suffix (upper 40 bits) and content, the document, the first window and how many follow.
-ENTRY = MARK
+#: One entry: the hash of its whole content, the document, the first window, how many follow, and the hash of its suffix (upper 40 bits).
+ENTRY = np.dtype([*MARK.descr, ("suffix", "<u8")])
 _MARKS = "doc_id bigint, at int, size int, key bigint"
 
 
@@ -59,8 +59,8 @@ def suffix_entries(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, comm
     start, size = valid[first], np.diff(np.append(first, len(valid)))
     out = np.empty(len(first), ENTRY)
     content = window_hashes(data, LENGTH)
-    whole = mix(content[start] + np.uint64(3) * content[start + size - 1] + size.astype(np.uint64))
-    out["key"] = np.where(alone[first], content[start], (suffixes[place[first]] & ~_LOW) | (whole & _LOW))
+    out["key"] = mix(mix(content[start]) + np.uint64(3) * content[start + size - 1] + size.astype(np.uint64))
+    out["suffix"] = np.where(alone[first], content[start], suffixes[place[first]]) & ~_LOW
     out["doc"], out["at"], out["size"] = docs[text[start]], start - offsets[text[start]], size
     return out
 
@@ -106,7 +106,7 @@ class SuffixLevels:
 
 def _packed(entries: np.ndarray, ranges: int, kind: int) -> pa.RecordBatch:
     """Entries as one row per hash range."""
-    part = (mix(entries["key"] >> np.uint64(24)) % np.uint64(ranges)).astype(np.int32)
+    part = (mix(entries["suffix"] >> np.uint64(24)) % np.uint64(ranges)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     names, starts = np.unique(part[order], return_index=True)
     rows = [x.tobytes() for x in np.split(entries[order], starts[1:])] if len(entries) else []
@@ -114,7 +114,7 @@ def _packed(entries: np.ndarray, ranges: int, kind: int) -> pa.RecordBatch:
 
 
 def _marks(entries: np.ndarray, keyed: bool = False) -> pa.RecordBatch:
-    key = entries["key"].view(np.int64) if keyed else np.zeros(len(entries), np.int64)
+    key = (entries["suffix"] | np.uint64(1)).view(np.int64) if keyed else np.zeros(len(entries), np.int64)
     return pa.RecordBatch.from_arrays([pa.array(entries["doc"]), pa.array(entries["at"]), pa.array(entries["size"]), pa.array(key)], ["doc_id", "at", "size", "key"])
 
 
@@ -155,7 +155,8 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def differing(levels: SuffixLevels) -> pa.RecordBatch:
         entries = levels.entries()
-        same = (entries["key"][1:] & ~_LOW) == (entries["key"][:-1] & ~_LOW)
+        entries = entries[np.argsort(entries["suffix"], kind="stable")]
+        same = entries["suffix"][1:] == entries["suffix"][:-1]
         return _marks(entries[np.append(same, False)[: len(entries)] | np.append(False, same)[: len(entries)]], keyed=True)
 
     levels = SuffixLevels()
@@ -184,16 +185,16 @@ def _windows(payload: bytes) -> np.ndarray:
     """A single-window entry for each window of the packed texts."""
     marks, pieces, at = [], [], 0
     while at < len(payload):
-        mark = np.frombuffer(payload, ENTRY, 1, at)
-        end = at + ENTRY.itemsize + int(mark["size"][0]) + LENGTH - 1
+        mark = np.frombuffer(payload, MARK, 1, at)
+        end = at + MARK.itemsize + int(mark["size"][0]) + LENGTH - 1
         marks.append(mark)
-        pieces.append(payload[at + ENTRY.itemsize : end])
+        pieces.append(payload[at + MARK.itemsize : end])
         at = end
     marks = np.concatenate(marks)
     sizes = marks["size"].astype(np.int64)
     starts = np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
     inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out = np.empty(len(inner), ENTRY)
+    out = np.zeros(len(inner), ENTRY)
     out["key"] = window_hashes(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)[np.repeat(starts, sizes) + inner]
     out["doc"], out["at"], out["size"] = np.repeat(marks["doc"], sizes), np.repeat(marks["at"], sizes) + inner, 1
     return out
@@ -240,7 +241,7 @@ def _common_suffixes(texts: DataFrame) -> np.ndarray:
             docs = np.arange(batch.num_rows)
             for i, data, offsets in text_batches(batch.column(1)):
                 entries = suffix_entries(data, offsets, docs[i : i + len(offsets) - 1], np.zeros(0, np.uint64))
-                pairs = np.unique(np.rec.fromarrays([entries["doc"], entries["key"] & ~_LOW]))
+                pairs = np.unique(np.rec.fromarrays([entries["doc"], entries["suffix"]]))
                 yield pa.RecordBatch.from_arrays([pa.array(pairs["f1"].view(np.int64))], ["suffix"])
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)

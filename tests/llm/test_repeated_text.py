@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tablesmith.llm import repeated_text
-from tablesmith.llm.repeated_text import ENTRY, SuffixLevels, remove_repeated_text, repeated_text_report
+from tablesmith.llm.repeated_text import ENTRY, SuffixLevels, _split_copies, remove_repeated_text, repeated_text_report, suffix_entries
+from tablesmith.llm.text import window_hashes
 
 from .samples import DOCUMENTS, prose
 
@@ -63,6 +64,17 @@ def test_texts_without_repeats(spark):
     assert got == {i: kept.decode(errors="ignore") for i, (_, kept) in _plain(rows).items()}
 
 
+def test_different_texts_around_one_suffix_stay_apart():
+    draw, n = np.random.default_rng(5), 30_000
+    pool = draw.integers(97, 123, 2_000_000).astype(np.uint8)
+    least = int(np.argmin(window_hashes(pool, 32)))
+    texts = draw.integers(97, 123, (n, 168)).astype(np.uint8)
+    texts[:, 68:100] = pool[least : least + 32]
+    entries = suffix_entries(texts.ravel(), np.arange(n + 1) * 168, np.arange(n), np.zeros(0, np.uint64))
+    assert (entries["size"] == 69).mean() > 0.99
+    assert not len(_split_copies(entries)[1])
+
+
 def test_levels_grow_geometrically():
     draw, levels, seen, later = np.random.default_rng(3), SuffixLevels(), [], 0
     for turn in range(200):
