@@ -379,8 +379,10 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
 
     Per category of ``by``: the share of rows, the mean vector and covariance
     of the numeric columns (dates as day numbers), and their observed ranges,
-    all from one grouped aggregation. Categories with fewer than ``min_rows``
-    rows borrow the pooled covariance around their own mean. Each category's
+    all from one grouped aggregation. Every row counts towards its category's
+    share, and each number is fitted on the values that are present; a column
+    without any in a category stays null there. Pairs of columns with fewer than
+    ``min_rows`` rows in a category borrow their pooled covariance. Each category's
     Cholesky factor is computed by a grouped pandas function on its one-row
     parameter group. A sampled row draws its category by frequency, joins its
     parameters and is one projection of keyed normals.
@@ -390,9 +392,10 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
     others = [f.name for f in df.schema.fields if f.name not in nums and f.name != by]
     k = len(nums)
     min_rows = min_rows or (k + 2)
-    view = df.select(F.col(by).cast("string").alias(by), *[_numeric_view(df, c).alias(c) for c in nums]).dropna()
+    view = df.select(F.col(by).cast("string").alias(by), *[_numeric_view(df, c).alias(c) for c in nums]).dropna(subset=[by])
     cov_aggs = [F.covar_samp(nums[i], nums[j]).alias(f"cv{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs = [F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(nums)], *cov_aggs]
+    pair_counts = [F.count(F.col(nums[i]) + F.col(nums[j])).alias(f"n{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs = [*pair_counts, *[F.avg(c).alias(f"m{i}") for i, c in enumerate(nums)], *cov_aggs]
     aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(nums)] + [F.max(c).alias(f"hi{i}") for i, c in enumerate(nums)]
     strata = view.groupBy(by).agg(*aggs)
     pooled = view.agg(*cov_aggs).first()
@@ -403,9 +406,9 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
         out = []
         for _, r in pdf.iterrows():
             cov = np.zeros((k, k))
-            rare = r["_n"] < min_rows
             for i in range(k):
                 for j in range(i, k):
+                    rare = r[f"n{i}_{j}"] < min_rows
                     v = pooled[f"cv{i}_{j}"] if rare or pd.isna(r[f"cv{i}_{j}"]) else r[f"cv{i}_{j}"]
                     cov[i, j] = cov[j, i] = 0.0 if v is None or pd.isna(v) else float(v)
             w, vec = np.linalg.eigh(cov)
@@ -414,7 +417,7 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
             out.append({by: r[by], "chol": chol[np.tril_indices(k)].tolist()})
         return pd.DataFrame(out, columns=[by, "chol"])
 
-    chol = strata.select(by, "_n", *[f"cv{i}_{j}" for i in range(k) for j in range(i, k)]).groupBy(by).applyInPandas(
+    chol = strata.select(by, *[f"{name}{i}_{j}" for name in ("n", "cv") for i in range(k) for j in range(i, k)]).groupBy(by).applyInPandas(
         factor, f"{by} string, chol array<double>"
     )
     params = strata.join(chol, on=by, how="inner")

@@ -82,6 +82,18 @@ def test_conditional_keeps_each_segment(spark, bimodal):
     assert _corr(up, "x", "y") > 0.9
 
 
+def test_conditional_keeps_a_segment_with_gaps_in_every_row(spark, bimodal):
+    gaps = spark.range(600).select(
+        F.lit("gaps").alias("segment"),
+        F.when(F.col("id") % 2 == 0, F.lit(7.0) + F.col("id") % 3).alias("x"),
+        F.when(F.col("id") % 2 == 1, F.lit(-70.0)).otherwise(F.lit(float("nan"))).alias("y"),
+    )
+    out = sy.conditional_synthesis(bimodal.union(gaps), 6600, 3, "segment")
+    got = out.filter("segment = 'gaps'").agg(F.count("x"), F.avg("x"), F.avg("y")).first()
+    assert out.count() == 6600 and got[0] == pytest.approx(600, abs=100)
+    assert got[1] == pytest.approx(8, abs=0.5) and got[2] == pytest.approx(-70)
+
+
 def test_mixture_separates_modes(spark, bimodal):
     model = lr.mixture_fit(bimodal.select("x", "y"), 3, 5)
     out = lr.mixture_sample(model, spark, 6000, 5)
