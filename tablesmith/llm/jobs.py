@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesmith.llm.contamination import contamination_report
 from tablesmith.llm.mixing import mixing_plan
@@ -12,6 +13,7 @@ from tablesmith.llm.passages import near_duplicate_passages
 from tablesmith.llm.personal_data import fit_spans, personal_data_report
 from tablesmith.llm.repeated_text import repeated_text_report
 from tablesmith.llm.repetition import repetition_coverage
+from tablesmith.llm.sentencepieces import decode_ids, encode_texts
 from tablesmith.llm.shards import assign_shards
 from tablesmith.sources.tables import read_table
 
@@ -62,3 +64,13 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the passages of 50 words and more that documents share, exactly or nearly."""
     return near_duplicate_passages(read_table(spark, tables_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint the piece ids of every document, the source places of its pieces, and the text the ids decode to."""
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"))
+    named = encoded.select(
+        F.struct("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"), F.xxhash64("starts", "ends").alias("places_hash")).alias("key"),
+        "ids",
+    )
+    return decode_ids(named, key="key").select("key.doc_id", "key.n_tokens", "key.ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"), "key.places_hash")

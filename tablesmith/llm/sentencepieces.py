@@ -27,7 +27,9 @@ _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 2, 3, 4, 6
 _SPACE, _MARK = 0x20, "▁"
 #: Normalizer settings that leave a text as it is: named identity, no map, no prefix, no trimming.
 _AS_IS = b"\x0a\x08identity\x12\x00\x18\x00\x20\x00"
+#: Distinct words whose pieces a task remembers, and rows decoded at once.
 _CACHED_WORDS = 1_500_000
+_DECODED_ROWS = 64
 
 ENCODED = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
 
@@ -280,18 +282,21 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, ENCODED)
 
 
-def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(doc_id, text) of rows with ``doc_id`` and ``ids``, as the library's decoder gives it. Null ids give an empty text."""
+def decode_ids(encoded: DataFrame, model_path: str | None = None, key: str = "doc_id") -> DataFrame:
+    """The ``key`` column of each row and the ``text`` of its ``ids``, as the library's decoder gives it.
+
+    Null ids give an empty text. Repeated rows and null keys are decoded like any other row.
+    """
     model = _shared(encoded, model_path or default_model())
+    source = encoded.select(key, F.col("ids").cast("array<int>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
         for batch in batches:
-            lists = batch.column(1)
-            for at in range(0, len(lists), 64):
-                part = lists.slice(at, 64)
-                counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                texts = codec.decode(part.flatten().to_numpy().astype(np.int64), np.append(0, np.cumsum(counts)).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 64), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    return encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>")).mapInArrow(run, "doc_id bigint, text string")
+            for at in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(at, _DECODED_ROWS)
+                counts = part.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                texts = codec.decode(part.column(1).flatten().to_numpy().astype(np.int64), np.append(0, np.cumsum(counts)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], [key, "text"])
+
+    return source.mapInArrow(run, source.select(key).schema.add("text", "string"))
