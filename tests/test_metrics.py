@@ -135,7 +135,7 @@ def test_nearest_record_with_a_dense_cluster_of_near_copies(spark):
     cols = "a double, b double, c double"
     rdf = spark.createDataFrame([tuple(map(float, r)) for r in real], cols)
     sdf = ev.with_candidate(spark.createDataFrame([tuple(map(float, r)) for r in syn], cols), "s")
-    got = pv.record_distances(rdf, sdf, max_cell_points=16).select(F.explode(F.array_repeat("distance", F.col("count").cast("int"))).alias("d"))
+    got = pv.record_distances(rdf, sdf, leaf_points=16).select(F.explode(F.array_repeat("distance", F.col("count").cast("int"))).alias("d"))
     got = np.sort(np.array([r["d"] for r in got.collect()]))
     m, s = real.mean(0), real.std(0)
     rs, ss = (real - m) / s, (syn - m) / s
