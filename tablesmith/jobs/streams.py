@@ -65,20 +65,16 @@ def telemetry_dedup_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per reading id, the earliest arrival, merged batch by batch."""
     target = new_output_dir(spark, "telemetry_dedup_upsert")
     schema = _schema(spark, root, "equipment_telemetry")
-    key, order = ["reading_id"], ["received_at"]
-    st.upsert_stream(spark, table_glob(root, "equipment_telemetry"), schema, target, key, order, highest=False)
-    return st.compact(st.upsert_view(spark, target, schema, key, order, highest=False), os.path.join(target, "table"))
+    st.upsert_stream(spark, table_glob(root, "equipment_telemetry"), schema, target, ["reading_id"], ["received_at"], highest=False)
+    return st.upserted_table(spark, target, schema)
 
 
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Catalog entries merged by exact name, keeping the latest (then larger id) entry."""
     target = new_output_dir(spark, "catalog_upsert")
     schema = _schema(spark, root, "dataset_catalog")
-    key, order = ["name"], ["created_at", "dataset_id"]
-    st.upsert_stream(spark, table_glob(root, "dataset_catalog"), schema, target, key, order, highest=True)
-    view = st.upsert_view(spark, target, schema, key, order, highest=True)
-    table = st.compact(view, os.path.join(target, "table"))
-    return table.select("name", "dataset_id", "description", "size_bytes", "created_at", "uploaded_by")
+    st.upsert_stream(spark, table_glob(root, "dataset_catalog"), schema, target, ["name"], ["created_at", "dataset_id"], highest=True)
+    return st.upserted_table(spark, target, schema).select("name", "dataset_id", "description", "size_bytes", "created_at", "uploaded_by")
 
 
 def stream_station_repair(spark: SparkSession, root: str) -> DataFrame:
