@@ -125,3 +125,23 @@ def laplace(scale: float | Column, seed: int, stream: str, key) -> Column:
     u = uniform(seed, stream, key) - F.lit(0.5)
     s = scale if isinstance(scale, Column) else F.lit(float(scale))
     return -s * F.signum(u) * F.log(F.lit(1.0) - F.lit(2.0) * F.abs(u))
+
+
+def permuted_size(n: int) -> int:
+    """How many numbers ``permuted`` chooses from for n rows: a power of four, at least n."""
+    return 4 ** max(4, ((max(n, 1) - 1).bit_length() + 1) // 2)
+
+
+def permuted(index: Column, n: int, seed: int, stream: str) -> Column:
+    """A number below ``permuted_size(n)`` for each index in 0 .. n-1, no two alike, in an order that only the seed tells.
+
+    The two halves of the index's bits are mixed in turns, each time by a keyed hash of the other
+    half. Every turn can be undone, so different rows keep different numbers without comparing them.
+    """
+    half = (permuted_size(n).bit_length() - 1) // 2
+    mask = F.lit((1 << half) - 1).cast("bigint")
+    left, right = F.shiftright(index.cast("bigint"), half), index.cast("bigint").bitwiseAND(mask)
+    for turn in range(4):
+        mixed = F.xxhash64(F.lit(int(seed)), F.lit(f"{stream}.{turn}"), right).bitwiseAND(mask)
+        left, right = right, left.bitwiseXOR(mixed)
+    return F.shiftleft(left, half).bitwiseOR(right)

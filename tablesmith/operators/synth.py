@@ -3,8 +3,9 @@ sample any number of rows as projections over ``spark.range(n)`` with keyed draw
 
 Category frequencies stay distributed: a draw looks its category up with a
 bucketed range join (each category's cumulative-share interval is split over
-the fixed-width buckets it covers), so a column with millions of values is
-never gathered in one place. Only parameters whose size is set by the number
+the fixed-width buckets it covers, about as many buckets as categories), so a
+column with millions of values is never gathered in one place and a draw meets
+one or two of them. Only parameters whose size is set by the number
 of columns (means, correlation factors, quantile grids) return to the caller.
 """
 
@@ -21,9 +22,10 @@ from pyspark.sql import types as T
 
 from tablesmith.functions import draws as D
 from tablesmith.functions.columns import FLOATING_TYPES, NUMERIC_TYPES, TEMPORAL_TYPES, missing
-from tablesmith.functions.stats import normal_cdf, normal_ppf
+from tablesmith.functions.stats import normal_cdf
 from tablesmith.operators.generate import row_range
 from tablesmith.operators.ranks import auto_buckets, cumulative_counts, exact_quantile_grid
+from tablesmith.sources.tables import ensure_checkpoint_dir
 
 EPOCH = "1970-01-01"
 
@@ -31,7 +33,7 @@ EPOCH = "1970-01-01"
 # ----------------------------------------------------------------- helpers
 
 
-def _numeric_view(df: DataFrame, name: str) -> Column:
+def numeric_view(df: DataFrame, name: str) -> Column:
     """Numbers as doubles; dates as days and timestamps as microseconds since the epoch."""
     t = df.schema[name].dataType
     c = F.col(name)
@@ -44,7 +46,7 @@ def _numeric_view(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def _from_numeric(x: Column, t: T.DataType) -> Column:
+def from_numeric(x: Column, t: T.DataType) -> Column:
     """Back from the numeric view to the column's own type (whole units for integers and dates)."""
     if isinstance(t, T.DateType):
         return F.date_add(F.lit(EPOCH).cast("date"), F.round(x).cast("int"))
@@ -58,7 +60,9 @@ def _from_numeric(x: Column, t: T.DataType) -> Column:
 
 def frequency_intervals(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per (by..., column_name): each observed non-null value with its cumulative-share
-    interval [lo, hi). Values are kept as text with their original type restored on draw."""
+    interval [lo, hi). Values are kept as text with their original type restored on draw.
+    The table is stored once, since every draw from it reads it again."""
+    ensure_checkpoint_dir(df.sparkSession)
     by = list(by)
     long = (
         df.select(*by, *[F.col(c).cast("string").alias(c) for c in columns])
@@ -75,28 +79,33 @@ def frequency_intervals(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         "value",
         ((F.col("_cum") - F.col("_c")) / F.col("_n")).alias("lo"),
         (F.col("_cum") / F.col("_n")).alias("hi"),
-    )
+    ).checkpoint()
 
 
-def draw_from_intervals(
-    rows: DataFrame, u_col: str, intervals: DataFrame, column: str, out: str, by: Sequence[str] = (), buckets: int = 4096
-) -> DataFrame:
-    """Add ``out`` = the value whose [lo, hi) interval holds ``u_col``.
+#: Fewest buckets over which the intervals of one column, or of one group of it, are spread.
+_MIN_BUCKETS, _MIN_GROUP_BUCKETS = 4096, 64
+
+
+def draw_from_intervals(rows: DataFrame, u_col: str, intervals: DataFrame, column: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out`` = the value whose [lo, hi) interval holds ``u_col``, or null where a group has no values.
 
     Intervals are exploded over the fixed-width buckets they overlap and
-    equi-joined on (by..., bucket), then the one interval holding u is kept:
-    exact, and no row meets more than a bucket's worth of intervals.
+    equi-joined on (by..., bucket), then the one interval holding u is kept. With as
+    many buckets as values, a uniform draw meets two intervals on average,
+    whatever their shares.
     """
     by = list(by)
-    iv = intervals.filter(F.col("column_name") == column).select(*by, "value", "lo", "hi")
-    b = float(buckets)
-    first = F.floor(F.col("lo") * b).cast("int")
-    last = F.least(F.ceil(F.col("hi") * b).cast("int") - 1, F.lit(buckets - 1))
-    iv = iv.withColumn("_bk", F.explode(F.sequence(first, F.greatest(first, last)))).withColumnRenamed("value", out)
-    keyed = rows.withColumn("_bk", F.least(F.floor(F.col(u_col) * b).cast("int"), F.lit(buckets - 1)))
-    joined = keyed.join(iv, on=[*by, "_bk"], how="inner")
-    hit = (F.col(u_col) >= F.col("lo")) & ((F.col(u_col) < F.col("hi")) | (F.col("hi") >= 1.0))
-    return joined.filter(hit).drop("_bk", "lo", "hi")
+    iv = intervals.filter(F.col("column_name") == column).select(*by, F.col("value").alias(out), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
+    values = (iv.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) if by else iv.count()
+    buckets = min(max(values, _MIN_GROUP_BUCKETS if by else _MIN_BUCKETS), 1 << 30)
+    first = F.floor(F.col("_lo") * float(buckets)).cast("int")
+    last = F.least(F.ceil(F.col("_hi") * float(buckets)).cast("int") - 1, F.lit(buckets - 1))
+    iv = iv.select(*(F.col(c).alias(f"_by_{c}") for c in by), out, "_lo", "_hi", F.explode(F.sequence(first, F.greatest(first, last))).alias("_bucket"))
+    u = F.col(u_col)
+    on = (F.least(F.floor(u * float(buckets)).cast("int"), F.lit(buckets - 1)) == F.col("_bucket")) & (u >= F.col("_lo")) & ((u < F.col("_hi")) | (F.col("_hi") >= 1.0))
+    for c in by:
+        on = on & (F.col(c) == F.col(f"_by_{c}"))
+    return rows.join(iv, on, "left").drop("_bucket", "_lo", "_hi", *(f"_by_{c}" for c in by))
 
 
 # ------------------------------------------------------------- independent
@@ -111,8 +120,8 @@ def independent_synthesis(df: DataFrame, n: int, seed: int) -> DataFrame:
     stats = {}
     if nums:
         row = df.agg(
-            *[F.avg(_numeric_view(df, c)).alias(f"m::{c}") for c in nums],
-            *[F.stddev_samp(_numeric_view(df, c)).alias(f"s::{c}") for c in nums],
+            *[F.avg(numeric_view(df, c)).alias(f"m::{c}") for c in nums],
+            *[F.stddev_samp(numeric_view(df, c)).alias(f"s::{c}") for c in nums],
         ).first()
         stats = {c: (row[f"m::{c}"], row[f"s::{c}"] or 0.0) for c in nums}
     key = [F.col("id")]
@@ -175,6 +184,23 @@ class CopulaModel:
             frames["categories"] = self.intervals
         return frames
 
+    @classmethod
+    def from_frames(cls, frames: dict[str, DataFrame]) -> CopulaModel:
+        """The model that ``to_frames`` gave these tables."""
+        rows = frames["columns"].orderBy("position").collect()
+        at = {r["column_name"]: i for i, r in enumerate(rows)}
+        corr = np.eye(len(rows))
+        for r in frames["correlation"].collect():
+            corr[at[r["column_a"]], at[r["column_b"]]] = r["correlation"]
+        return cls(
+            [(r["column_name"], r["kind"], T.DataType.fromDDL(r["data_type"])) for r in rows],
+            {r["column_name"]: list(r["grid"]) for r in rows if r["grid"] is not None},
+            frames.get("categories"),
+            corr,
+            np.linalg.cholesky(corr),
+            {r["column_name"]: r["null_rate"] for r in rows},
+        )
+
 
 def _with_arrays(df: DataFrame, arrays: dict[str, list[float]]) -> DataFrame:
     """Attach parameter arrays as columns.
@@ -248,11 +274,10 @@ def _nearest_psd(c: np.ndarray) -> np.ndarray:
     return c / np.outer(d, d)
 
 
-def _normal_scores(df: DataFrame, model_cols, grids, intervals, seed: int, key: Sequence[Column]) -> DataFrame:
-    """Per row, the normal score of every modelled column (ties and categories spread
-    uniformly over their interval by a keyed draw)."""
-    eps = 1e-6
-    views = {name: _numeric_view(df, name) for name, kind, _ in model_cols if kind == "continuous"}
+def _with_ranks(df: DataFrame, model_cols, grids, intervals, seed: int, key: Sequence[Column]) -> DataFrame:
+    """Add ``_u_<name>``, the rank in [0, 1] of every modelled column (a tie takes the middle of its
+    run, a category is spread over its interval by a keyed draw). Missing values have none."""
+    views = {name: numeric_view(df, name) for name, kind, _ in model_cols if kind == "continuous"}
     x = _grid_ranks(df, views, grids) if views else df
     for name, kind, _ in model_cols:
         if kind == "categorical":
@@ -262,12 +287,14 @@ def _normal_scores(df: DataFrame, model_cols, grids, intervals, seed: int, key:
             x = x.withColumn(f"_cv_{name}", F.col(name).cast("string")).join(iv, on=f"_cv_{name}", how="left")
             spread = D.uniform(seed, f"copula.spread.{name}", key)
             x = x.withColumn(f"_u_{name}", F.col(f"_lo_{name}") + spread * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")))
-    for name, _, _ in model_cols:
-        u = F.least(F.greatest(F.col(f"_u_{name}"), F.lit(eps)), F.lit(1.0 - eps))
-        x = x.withColumn(f"_z_{name}", normal_ppf(u))
     return x
 
 
+def with_ranks(df: DataFrame, model: CopulaModel, seed: int, key: Sequence[Column]) -> DataFrame:
+    """Add ``_u_<name>``, each value's rank in [0, 1] within its column's marginal."""
+    return _with_ranks(df, model.columns, model.grids, model.intervals, seed, key)
+
+
 def copula_fit(
     df: DataFrame,
     seed: int = 42,
@@ -278,9 +305,9 @@ def copula_fit(
     """Fit marginals and the correlation of normal scores.
 
     Numbers, dates and timestamps get an exact quantile grid; text and
-    booleans get frequency
-    intervals. Normal scores come from one projection and their correlation
-    from one aggregation; the k x k matrix is made positive definite and
+    booleans get frequency intervals. The correlation r of two normal scores follows
+    from the rank correlation s of the values, r = 2 sin(pi s / 6), which a few wild
+    values cannot hide. One aggregation gives all of them; the k x k matrix is made positive definite and
     factored on the caller's side.
     """
     wanted = list(columns) if columns is not None else list(df.columns)
@@ -299,7 +326,7 @@ def copula_fit(
     rows = row["_rows"] or 1
     grids = {}
     if cont:
-        long = df.select(*[_numeric_view(df, c).alias(c) for c in cont]).unpivot([], cont, "column_name", "value")
+        long = df.select(*[numeric_view(df, c).alias(c) for c in cont]).unpivot([], cont, "column_name", "value")
         for r in exact_quantile_grid(long, ["column_name"], "value", grid).collect():
             grids[r["column_name"]] = [float(v) for v in r["grid"]]
         for c in cont:
@@ -308,44 +335,59 @@ def copula_fit(
     intervals = frequency_intervals(df, cats) if cats else None
     if key is None:
         key = [F.xxhash64(*[F.col(c) for c in wanted])]
-    scored = _normal_scores(df, model_cols, grids, intervals, seed, key)
+    ranked = _with_ranks(df, model_cols, grids, intervals, seed, key)
     names = [c for c, _, _ in model_cols]
     k = len(names)
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
     corr = np.eye(k)
     if pairs:
-        got = scored.agg(*[F.corr(f"_z_{names[i]}", f"_z_{names[j]}").alias(f"c{i}_{j}") for i, j in pairs]).first()
+        got = ranked.agg(*[F.corr(f"_u_{names[i]}", f"_u_{names[j]}").alias(f"c{i}_{j}") for i, j in pairs]).first()
         for i, j in pairs:
             v = got[f"c{i}_{j}"]
-            corr[i, j] = corr[j, i] = 0.0 if v is None or math.isnan(v) else v
+            corr[i, j] = corr[j, i] = 0.0 if v is None or math.isnan(v) else 2.0 * math.sin(math.pi * v / 6.0)
     corr = np.round(_nearest_psd(corr), 10)
     factor = np.linalg.cholesky(corr)
     return CopulaModel(model_cols, grids, intervals, corr, factor, null_rates)
 
 
-def copula_sample(model: CopulaModel, spark: SparkSession, n: int, seed: int, keep_nulls: bool = False) -> DataFrame:
+def correlated(factor: np.ndarray, normals: Sequence[str]) -> list[Column]:
+    """The product of a lower triangular factor and independent normal columns."""
+    out = []
+    for i in range(len(factor)):
+        z = None
+        for j in range(i + 1):
+            coef = float(factor[i, j])
+            if coef == 0.0:
+                continue
+            term = F.lit(coef) * F.col(normals[j])
+            z = term if z is None else z + term
+        out.append(z if z is not None else F.lit(0.0))
+    return out
+
+
+def copula_sample(
+    model: CopulaModel, spark: SparkSession, n: int, seed: int, keep_nulls: bool = False, row_number: str | None = None
+) -> DataFrame:
     """n rows from the copula: correlated normals through each column's marginal.
 
     The factor multiplies k keyed normals in one projection; each continuous
     value is read off its quantile grid, each category found by range join.
+    ``keep_nulls`` makes each column miss as often as it did in the fitted table, and
+    ``row_number`` names a further column with 0 .. n-1.
     """
-    names = [c for c, _, _ in model.columns]
-    k = len(names)
+    k = len(model.columns)
     key = [F.col("id")]
     e = D.standard_normals(k, seed, "copula.sample", key)
     base = row_range(spark, n).select("id", *[e[i].alias(f"_e{i}") for i in range(k)])
-    zs = []
-    for i in range(k):
-        z = None
-        for j in range(i + 1):
-            coef = float(model.factor[i, j])
-            if coef == 0.0:
-                continue
-            term = F.lit(coef) * F.col(f"_e{j}")
-            z = term if z is None else z + term
-        zs.append((z if z is not None else F.lit(0.0)).alias(f"_z{i}"))
-    x = base.select("id", *zs)
+    x = base.select("id", *[z.alias(f"_z{i}") for i, z in enumerate(correlated(model.factor, [f"_e{i}" for i in range(k)]))])
     x = x.select("id", *[normal_cdf(F.col(f"_z{i}")).alias(f"_u{i}") for i in range(k)])
+    return values_at_ranks(x, model, seed, key, keep_nulls, [F.col("id").alias(row_number)] if row_number else [])
+
+
+def values_at_ranks(
+    x: DataFrame, model: CopulaModel, seed: int, key: Sequence[Column], keep_nulls: bool = False, keep: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``keep`` columns, and for each modelled column the value at rank ``_u0``, ``_u1``, ... of its marginal."""
     grid_cols = {f"_grid_{name}": model.grids[name] for name, kind, _ in model.columns if kind == "continuous"}
     if grid_cols:
         x = _with_arrays(x, grid_cols)
@@ -355,14 +397,14 @@ def copula_sample(model: CopulaModel, spark: SparkSession, n: int, seed: int, ke
     out = []
     for i, (name, kind, t) in enumerate(model.columns):
         if kind == "continuous":
-            v = _from_numeric(_grid_value(F.col(f"_u{i}"), f"_grid_{name}", len(model.grids[name])), t)
+            v = from_numeric(_grid_value(F.col(f"_u{i}"), f"_grid_{name}", len(model.grids[name])), t)
         else:
             v = F.col(f"_v{i}").cast(t)
         rate = model.null_rates.get(name, 0.0)
         if keep_nulls and rate > 0:
             v = F.when(D.uniform(seed, f"copula.null.{name}", key) >= F.lit(rate), v)
         out.append(v.alias(name))
-    return x.select(*out)
+    return x.select(*keep, *out)
 
 
 def copula_synthesis(
@@ -374,31 +416,58 @@ def copula_synthesis(
 # ------------------------------------------------------------- conditional
 
 
-def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: int | None = None) -> DataFrame:
+def apportioned_intervals(df: DataFrame, column: str, n: int) -> DataFrame:
+    """Shares of n rows for each value of ``column``, as intervals for ``draw_from_intervals``.
+
+    Every value gets one row if n allows it, and the other rows go to values by what their
+    share has beyond one row, each part rounded where it begins and ends. Drawn at (i + 0.5) / n for i = 0 .. n-1, each value
+    comes exactly as often as its share says.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.select(F.col(column).cast("string").alias("value")).dropna().groupBy("value").agg(F.count(F.lit(1)).alias("_c"), F.lit(1).alias("_one"))
+    counts = counts.checkpoint()
+    values, rows = counts.agg(F.count(F.lit(1)), F.sum("_c")).first()
+    each = 1 if 0 < values <= n else 0
+    part = F.greatest(F.col("_c") * F.lit(float(n)) / F.lit(float(rows or 1)) - each, F.lit(0.0))
+    counts = counts.withColumn("_part", part)
+    parts = counts.agg(F.sum("_part")).first()[0] or 1.0
+    ranked = cumulative_counts(counts, [], "value", "_part", "_cum", auto_buckets(df))
+    ranked = cumulative_counts(ranked, [], "value", "_one", "_rank", auto_buckets(df))
+
+    def place(cum: Column, rank: Column) -> Column:
+        return (F.round(cum * F.lit((n - each * values) / parts)) + rank * each) / F.lit(float(max(n, 1)))
+
+    before = place(F.col("_cum") - F.col("_part"), F.col("_rank") - 1)
+    shares = ranked.select(F.lit(column).alias("column_name"), "value", before.alias("lo"), place(F.col("_cum"), F.col("_rank")).alias("hi"))
+    return shares.where("lo < hi").checkpoint()
+
+
+def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, borrowed_rows: int | None = None) -> DataFrame:
     """Rows that keep each category's own distributions, rare categories included.
 
-    Per category of ``by``: the share of rows, the mean vector and covariance
-    of the numeric columns (dates as day numbers), and their observed ranges,
-    all from one grouped aggregation. Every row counts towards its category's
-    share, and each number is fitted on the values that are present; a column
-    without any in a category stays null there. Pairs of columns with fewer than
-    ``min_rows`` rows in a category borrow their pooled covariance. Each category's
-    Cholesky factor is computed by a grouped pandas function on its one-row
-    parameter group. A sampled row draws its category by frequency, joins its
-    parameters and is one projection of keyed normals.
+    Per category of ``by``: the mean vector and covariance of the numeric columns (dates as
+    day numbers), and their observed ranges, all from one grouped aggregation. Each number is
+    fitted on the values that are present; a column without any in a category stays null
+    there. A category's covariance is averaged with the common covariance within categories,
+    which weighs as much as ``borrowed_rows`` rows, so it fades as the category grows. Other
+    columns follow their frequencies in the category. The n rows are shared out by frequency
+    with at least one for each category, if n allows it. Each category's Cholesky factor is
+    computed by a grouped pandas function on its one-row parameter group.
     """
     spark = df.sparkSession
     nums = [f.name for f in df.schema.fields if f.name != by and isinstance(f.dataType, (*NUMERIC_TYPES, *TEMPORAL_TYPES))]
     others = [f.name for f in df.schema.fields if f.name not in nums and f.name != by]
     k = len(nums)
-    min_rows = min_rows or (k + 2)
-    view = df.select(F.col(by).cast("string").alias(by), *[_numeric_view(df, c).alias(c) for c in nums]).dropna(subset=[by])
-    cov_aggs = [F.covar_samp(nums[i], nums[j]).alias(f"cv{i}_{j}") for i in range(k) for j in range(i, k)]
-    pair_counts = [F.count(F.col(nums[i]) + F.col(nums[j])).alias(f"n{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs = [*pair_counts, *[F.avg(c).alias(f"m{i}") for i, c in enumerate(nums)], *cov_aggs]
-    aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(nums)] + [F.max(c).alias(f"hi{i}") for i, c in enumerate(nums)]
-    strata = view.groupBy(by).agg(*aggs)
-    pooled = view.agg(*cov_aggs).first()
+    borrowed = borrowed_rows or (k + 2)
+    view = df.select(F.col(by).cast("string").alias(by), *[numeric_view(df, c).alias(c) for c in nums]).dropna(subset=[by])
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    aggs = [F.count(F.col(nums[i]) + F.col(nums[j])).alias(f"n{i}_{j}") for i, j in pairs]
+    aggs += [F.covar_samp(nums[i], nums[j]).alias(f"cv{i}_{j}") for i, j in pairs]
+    aggs += [f(c).alias(f"{name}{i}") for name, f in (("m", F.avg), ("lo", F.min), ("hi", F.max)) for i, c in enumerate(nums)]
+    ensure_checkpoint_dir(spark)
+    strata = view.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"), *aggs).checkpoint()
+    degrees = {(i, j): F.when(F.col(f"cv{i}_{j}").isNotNull(), F.col(f"n{i}_{j}") - 1) for i, j in pairs}
+    common = strata.agg(F.max("_rows"), *[(F.sum(d * F.col(f"cv{i}_{j}")) / F.sum(d)).alias(f"cv{i}_{j}") for (i, j), d in degrees.items()]).first()
 
     def factor(pdf):
         import pandas as pd
@@ -406,29 +475,26 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
         out = []
         for _, r in pdf.iterrows():
             cov = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    rare = r[f"n{i}_{j}"] < min_rows
-                    v = pooled[f"cv{i}_{j}"] if rare or pd.isna(r[f"cv{i}_{j}"]) else r[f"cv{i}_{j}"]
-                    cov[i, j] = cov[j, i] = 0.0 if v is None or pd.isna(v) else float(v)
+            for i, j in pairs:
+                own, shared = r[f"cv{i}_{j}"], common[f"cv{i}_{j}"] or 0.0
+                weight = 0.0 if pd.isna(own) else r[f"n{i}_{j}"] / (r[f"n{i}_{j}"] + borrowed)
+                cov[i, j] = cov[j, i] = weight * (own if weight else 0.0) + (1 - weight) * shared
             w, vec = np.linalg.eigh(cov)
             cov = (vec * np.clip(w, 1e-12, None)) @ vec.T
             chol = np.linalg.cholesky(cov + 1e-12 * np.eye(k))
             out.append({by: r[by], "chol": chol[np.tril_indices(k)].tolist()})
         return pd.DataFrame(out, columns=[by, "chol"])
 
-    chol = strata.select(by, *[f"{name}{i}_{j}" for name in ("n", "cv") for i in range(k) for j in range(i, k)]).groupBy(by).applyInPandas(
-        factor, f"{by} string, chol array<double>"
+    chol = strata.select(by, *[f"{name}{i}_{j}" for name in ("n", "cv") for i, j in pairs]).groupBy(by).applyInPandas(
+        factor, f"`{by}` string, chol array<double>"
     )
     params = strata.join(chol, on=by, how="inner")
-    intervals = frequency_intervals(view.select(by), [by])
     key = [F.col("id")]
-    rows = row_range(spark, n).select("id", D.uniform(seed, "conditional.stratum", key).alias("_u"))
-    rows = draw_from_intervals(rows, "_u", intervals, by, by).drop("_u")
-    rows = rows.join(params, on=by, how="inner")
+    rows = row_range(spark, n).select("id", ((F.col("id") + F.lit(0.5)) / F.lit(float(max(n, 1)))).alias("_u"))
+    rows = draw_from_intervals(rows, "_u", apportioned_intervals(df, by, n), by, by).drop("_u")
+    x = rows.join(params, on=by, how="left")
     e = D.standard_normals(k, seed, "conditional.sample", key)
     tril = list(zip(*np.tril_indices(k)))
-    x = rows
     for i in range(k):
         z = F.col(f"m{i}")
         for idx, (a, b) in enumerate(tril):
@@ -436,16 +502,16 @@ def conditional_synthesis(df: DataFrame, n: int, seed: int, by: str, min_rows: i
                 z = z + F.element_at(F.col("chol"), idx + 1) * e[b]
         x = x.withColumn(f"_x{i}", F.least(F.greatest(z, F.col(f"lo{i}")), F.col(f"hi{i}")))
     if others:
-        iv = frequency_intervals(df, others)
+        iv = frequency_intervals(df.withColumn(by, F.col(by).cast("string")), others, [by])
         for c in others:
             x = x.withColumn(f"_uo_{c}", D.uniform(seed, f"conditional.{c}", key))
-            x = draw_from_intervals(x, f"_uo_{c}", iv, c, f"_vo_{c}").drop(f"_uo_{c}")
+            x = draw_from_intervals(x, f"_uo_{c}", iv, c, f"_vo_{c}", [by]).drop(f"_uo_{c}")
     out = []
     for f in df.schema.fields:
         if f.name == by:
             out.append(F.col(by).cast(f.dataType).alias(by))
         elif f.name in nums:
-            out.append(_from_numeric(F.col(f"_x{nums.index(f.name)}"), f.dataType).alias(f.name))
+            out.append(from_numeric(F.col(f"_x{nums.index(f.name)}"), f.dataType).alias(f.name))
         else:
             out.append(F.col(f"_vo_{f.name}").cast(f.dataType).alias(f.name))
     return x.select(*out)
@@ -480,7 +546,7 @@ def noisy_marginal_synthesis(
     for c, dom in domains.items():
         if isinstance(dom, NumericDomain):
             width = (dom.hi - dom.lo) / dom.bins
-            cell = F.least(F.greatest(F.floor((_numeric_view(df, c) - F.lit(dom.lo)) / F.lit(width)), F.lit(0)), F.lit(dom.bins - 1))
+            cell = F.least(F.greatest(F.floor((numeric_view(df, c) - F.lit(dom.lo)) / F.lit(width)), F.lit(0)), F.lit(dom.bins - 1))
             obs = df.select(cell.cast("int").cast("string").alias("cell")).filter(F.col("cell").isNotNull())
             full = spark.range(dom.bins).select(F.col("id").cast("int").cast("string").alias("cell"))
         else:
@@ -513,7 +579,7 @@ def noisy_marginal_synthesis(
         if isinstance(dom, NumericDomain):
             width = (dom.hi - dom.lo) / dom.bins
             v = F.lit(dom.lo) + (F.col(f"_cell_{f.name}").cast("double") + D.uniform(seed, f"noisy.in.{f.name}", key)) * F.lit(width)
-            out.append(_from_numeric(v, f.dataType).alias(f.name))
+            out.append(from_numeric(v, f.dataType).alias(f.name))
         else:
             out.append(F.col(f"_cell_{f.name}").cast(f.dataType).alias(f.name))
     return rows.select(*out)
@@ -544,7 +610,7 @@ def timeseries_synthesis(
         df = df.withColumn("_entity", F.lit("all"))
         by = "_entity"
     secs = F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts).cast("timestamp_ntz"))
-    clean = df.select(by, F.floor(secs / F.lit(step_seconds)).alias("_t"), _numeric_view(df, value).alias("_y")).dropna()
+    clean = df.select(by, F.floor(secs / F.lit(step_seconds)).alias("_t"), numeric_view(df, value).alias("_y")).dropna()
     fit = clean.groupBy(by).agg(
         F.regr_slope("_y", "_t").alias("_slope"),
         F.regr_intercept("_y", "_t").alias("_icpt"),
@@ -587,7 +653,7 @@ def timeseries_synthesis(
         0.0, F.col("_sd"), seed, "timeseries.noise", key
     )
     stamp = F.timestamp_add("SECOND", F.col("_tt") * F.lit(step_seconds), F.lit(EPOCH).cast("timestamp_ntz"))
-    out = x.select(by, stamp.alias(ts), _from_numeric(y, df.schema[value].dataType).alias(value))
+    out = x.select(by, stamp.alias(ts), from_numeric(y, df.schema[value].dataType).alias(value))
     return out.drop("_entity") if single else out
 
 

@@ -134,3 +134,31 @@ def test_timeseries_continues_the_grid(spark):
     first = out.agg(F.min("ts")).first()[0]
     assert str(first) == "2025-01-21 00:00:00"
     assert out.agg(F.avg("v")).first()[0] == pytest.approx(100 + 0.1 * (480 + 479 / 2), abs=1.0)
+
+
+def test_every_category_gets_its_share(spark):
+    """One site in half of the rows, 200 sites in one row each, and text that belongs to its site."""
+    df = spark.range(1000).select(
+        F.when(F.col("id") < 500, "busy").when(F.col("id") < 800, "calm").otherwise(F.concat(F.lit("rare"), F.col("id"))).alias("site"),
+        F.col("id").cast("double").alias("x"),
+        F.when(F.col("id") < 500, F.lit("b")).when(F.col("id") >= 800, F.lit("r")).alias("note"),
+    )
+    sizes = {n: {r[0]: r[1] for r in sy.conditional_synthesis(df, n, 3, "site").groupBy("site").count().collect()} for n in (1000, 300, 100)}
+    assert sizes[1000] == {r[0]: r[1] for r in df.groupBy("site").count().collect()}
+    assert len(sizes[300]) == 202 and sum(sizes[300].values()) == 300 and sizes[300]["busy"] > sizes[300]["calm"] > 20
+    assert sum(sizes[100].values()) == 100
+    notes = {tuple(r) for r in sy.conditional_synthesis(df, 1000, 3, "site").select(F.substring("site", 1, 1), "note").distinct().collect()}
+    assert notes == {("b", "b"), ("c", None), ("r", "r")}
+
+
+def test_columns_without_values_keep_their_rows(spark, correlated):
+    empty = correlated.withColumn("none", F.lit(None).cast("string"))
+    for out in (sy.independent_synthesis(empty, 500, 1), sy.copula_synthesis(empty, 500, 1)):
+        assert out.count() == 500 and out.where("none is not null").count() == 0
+
+
+def test_many_categories_are_drawn_by_share(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") < 10_000, F.lit("common")).otherwise(F.col("id").cast("string")).alias("c"))
+    out = sy.independent_synthesis(df, 20_000, 1)
+    assert out.where("c = 'common'").count() == pytest.approx(10_000, abs=300)
+    assert out.where("c <> 'common'").distinct().count() == pytest.approx(10_000 * (1 - np.exp(-1)), abs=300)
