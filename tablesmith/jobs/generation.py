@@ -6,10 +6,12 @@ so the work grows with the data.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.operators import generate as G
-from tablesmith.sources.tables import read_table
+from tablesmith.sources.tables import new_output_dir, read_table, write_and_read
 
 SEED = 42
 
@@ -61,3 +63,23 @@ def generate_patients(spark: SparkSession, root: str) -> DataFrame:
 def generate_patient_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """A day of 5-minute readings for every distinct patient id of patient_records."""
     return G.patient_monitoring(read_table(spark, root, "patient_records"), SEED)
+
+
+#: Generators by kind and industry; None is for industries without one of their own.
+GENERATORS = {
+    "timeseries": {"energy": ("generate_grid_series", G.grid_series), "mining": ("generate_mining_series", G.mining_series), "healthcare": ("generate_vitals_series", G.vitals_series), None: ("generate_sensor_series", G.sensor_series)},
+    "geospatial": {"mining": ("generate_clustered_sites", G.clustered_sites), "energy": ("generate_facilities", G.facilities), None: ("generate_points", G.points)},
+}
+INDUSTRIES = ["energy", "mining", "healthcare", "logistics", "Mining"]
+
+
+def generate_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """A series and a site table for each industry, as long as the production table, and which generator made it."""
+    n, out = _rows(spark, root, "mine_production"), new_output_dir(spark, "generate_by_industry")
+    made = []
+    for kind, generators in GENERATORS.items():
+        for k, industry in enumerate(INDUSTRIES):
+            name, generator = generators.get(industry, generators[None])
+            table = write_and_read(generator(spark, n, SEED), os.path.join(out, f"{kind}-{k}-{industry}"))
+            made.append((industry, kind, name, table.count(), table.columns))
+    return spark.createDataFrame(made, "industry string, kind string, generator string, row_count bigint, column_names array<string>")

@@ -99,3 +99,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared output root."""
     return os.path.join(output_root(spark), "tablesmith", job, uuid.uuid4().hex)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table and return it as stored."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
