@@ -21,14 +21,16 @@ _KEYS = ["_no_source", "_source"]
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    """The documents with their source key, size in words and hash."""
+    """The documents, packed into one column, with their source key, size in words and hash."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    return docs.withColumns({
-        "_no_source": F.col("source").isNull(),
-        "_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
-        "_size": words,
-        "_hash": F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << _BITS) - 1),
-    })
+    return docs.select(
+        F.struct("*").alias("_document"),
+        F.col("doc_id"),
+        F.col("source").isNull().alias("_no_source"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
+        words.alias("_size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << _BITS) - 1).alias("_hash"),
+    )
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -102,4 +104,4 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     joined = join_parameters(_sized(docs, seed), thresholds, _KEYS)
     copies = F.col("_mix.full") + (F.col("_hash") < F.col("_mix.under")).cast("bigint")
     repeated = joined.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
-    return repeated.select(*docs.columns)
+    return repeated.select("_document.*")

@@ -67,9 +67,9 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         F.expr(f"shiftleft(prefix, {_BITS} - level)").alias("_low"),
         F.expr(f"shiftleft(prefix + 1, {_BITS} - level)").alias("_high"),
     ).withColumn("_cell", F.explode(F.sequence(F.shiftright("_low", _BITS - depth), F.shiftright(F.col("_high") - 1, _BITS - depth))))
-    hashed = docs.withColumn("_hash", _hash()).withColumn("_cell", F.shiftright("_hash", _BITS - depth))
+    hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_document"), _hash().alias("_hash")).withColumn("_cell", F.shiftright("_hash", _BITS - depth))
     joined = join_parameters(hashed, entry, ["_cell"]).where("_hash >= _low and _hash < _high")
-    return joined.select(*kept, F.col("_shard.name").alias("shard"), "_shard.shard_bytes", "_shard.shard_docs")
+    return joined.select("_document.*", F.col("_shard.name").alias("shard"), "_shard.shard_bytes", "_shard.shard_docs")
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:

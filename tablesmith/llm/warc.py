@@ -13,6 +13,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urljoin
@@ -21,9 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+#: Comments, elements without text, tags and declarations. An open tag ends at the next ``<``, so that no search runs on to the end of the page.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>",
+    re.S | re.I,
+)
+_ATTRIBUTE = re.compile(r"(?<![a-zA-Z-])([a-zA-Z-]++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([A-Za-z0-9_.:-]+)", re.I)
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,8})[^\r\n]{0,200}\r\n")
 #: Tags that end a line of text.
 _BLOCKS = frozenset("address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th title tr ul".split())
 _LINKS = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
@@ -49,6 +56,27 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def unpack(headers: dict[str, str], body: bytes) -> bytes:
+    """The body without chunk sizes and compression; what is broken is read as far as it goes."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        at, parts = 0, []
+        while m := _CHUNK.match(body, at):
+            size = int(m[1], 16)
+            parts.append(body[m.end() : m.end() + size])
+            at = m.end() + size
+            if not size:
+                break
+        body = b"".join(parts) if parts else body
+    coding = headers.get("content-encoding", "").strip().lower()
+    if coding in ("gzip", "x-gzip", "deflate"):
+        reader = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        try:
+            return reader.decompress(body)
+        except zlib.error:
+            return body
+    return body
+
+
 def decode(body: bytes, content_type: str) -> str:
     """The body as text, in the character set that the header or the page names, else UTF-8."""
     named = _CHARSET.search(content_type.encode("latin-1", "replace")) or _CHARSET.search(body[:2048])
@@ -88,10 +116,11 @@ def read_page(html: str, base: str) -> tuple[str, str, list[dict[str, str]]]:
 def _derive(record_id: str, uri: str, date: str, block: bytes) -> Iterator[tuple]:
     status, http, body = split_response(block)
     payload = digest(body)
+    length, body = len(body), unpack(http, body)
     kind = http.get("content-type", "")
     is_page = "html" in kind or not kind
     title, text, links = read_page(decode(body, kind), uri) if is_page else ("", decode(body, kind) if kind.startswith("text/") else "", [])
-    metadata = {"status": status, "http-headers": http, "payload-digest": payload, "payload-length": len(body), "title": title, "links": links}
+    metadata = {"status": status, "http-headers": http, "payload-digest": payload, "payload-length": length, "title": title, "links": links}
     for warc_type, content_type, content in (
         ("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
         ("conversion", "text/plain; charset=utf-8", text),

@@ -9,7 +9,7 @@ import pytest
 
 from tablesmith.llm.mixing import mix_sources, mixing_plan
 
-from .samples import DOCUMENTS
+from .samples import DOCUMENTS, documents, prose
 
 
 def _docs(spark, counts, seed=1):
@@ -69,3 +69,9 @@ def test_odd_tables(spark):
     assert mixing_plan(docs).count() == 4 and mixing_plan(docs.limit(0)).count() == 0
     assert [r.taken for r in mixing_plan(docs.where("doc_id = 2")).collect()] == [0]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = documents(spark, [prose(50, i) for i in range(20)]).selectExpr("*", "5 as _size", "6 as _hash", "'s' as _source", "7 as _no_source", "8 as _copy", "9 as _document")
+    out = mix_sources(docs)
+    assert out.columns == docs.columns and {tuple(r)[5:] for r in out.collect()} == {(5, 6, "s", 7, 8, 9)}

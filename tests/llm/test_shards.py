@@ -37,3 +37,10 @@ def test_written_shards_read_back(spark, tmp_path):
     write_shards(docs, str(tmp_path / "out"), shard_bytes=3000)
     back = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(back.select(docs.columns).collect()) == sorted(docs.collect())
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = documents(spark, [prose(50, i) for i in range(20)]).selectExpr("*", "1 as _low", "2 as _high", "3 as _hash", "4 as _cell", "5 as _shard", "6 as _document")
+    out = assign_shards(docs, 1000)
+    assert out.columns == [*docs.columns, "shard", "shard_bytes", "shard_docs"]
+    assert {tuple(r)[5:11] for r in out.collect()} == {(1, 2, 3, 4, 5, 6)} and out.count() == 20

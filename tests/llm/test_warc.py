@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import json
+import time
 
-from tablesmith.llm.warc import derive_records, digest, read_page, write_warc
+import pytest
+
+from tablesmith.llm.warc import derive_records, digest, read_page, unpack, write_warc
 
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{x:"</p>"}</style><script>var t="</p><a href='no'>";</script></head>
 <body><nav><a href="/one?x=1&amp;y=2">One</a><a HREF='two.html'>Two</a></nav><!-- <p>hidden</p> --><p title="a > b">First<br>second  line</p>
@@ -55,3 +58,20 @@ def test_odd_responses(spark):
     assert sorted(r.refers_to for r in got) == ["<urn:c>", "<urn:c>", "<urn:d>", "<urn:e>"]
     assert {r.refers_to: r.block for r in got}["<urn:d>"] == "x<\nend"
     assert derive_records(responses.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a \"", "</script ", "<title ", "<a href=", "&#", "x="])
+def test_broken_pages_of_a_megabyte_take_no_longer_than_others(piece):
+    start = time.perf_counter()
+    read_page(piece * (1_000_000 // len(piece)) + "'>", "http://x/")
+    read_page("<a " + piece * (1_000_000 // len(piece)) + ">", "http://x/")
+    assert time.perf_counter() - start < 10
+
+
+def test_packed_bodies():
+    page = b"<title>T</title>" + b"<p>word</p>" * 50
+    chunks = b"".join(b"%x;name=value\r\n%s\r\n" % (len(page[i : i + 100]), page[i : i + 100]) for i in range(0, len(page), 100)) + b"0\r\n\r\n"
+    assert unpack({"transfer-encoding": "chunked"}, chunks) == page
+    assert unpack({"content-encoding": "gzip"}, gzip.compress(page)) == page
+    assert page.startswith(unpack({"content-encoding": "gzip"}, gzip.compress(page)[:-40]))
+    assert unpack({"content-encoding": "gzip", "transfer-encoding": "chunked"}, page) == page
