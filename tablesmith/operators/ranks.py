@@ -1,8 +1,8 @@
 """Exact running counts and quantiles without a single-task window.
 
 A window partitioned only by a column name would put the whole column in one
-task. Instead, each group's values are cut into ranges at approximate
-quantiles, running sums are taken inside each range, and each range gets the
+task. Instead, the rows are range-partitioned by group and value, running
+sums are taken inside each range, and each range gets the
 total of the ranges before it from a small table of range totals. The cut
 points only affect balance, never the result, so everything stays exact.
 
@@ -16,27 +16,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tablesmith.sources.tables import ensure_checkpoint_dir
 
 _ONE = "_one_group"
-_ORDERED_NUMBERS = (
-    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
-)
+
+
+def stored_ranges(df: DataFrame, ranges: int, order: Sequence[str], name: str) -> DataFrame:
+    """``df`` cut into ranges by ``order``, numbered ``name``; equal keys share a range."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(ranges, *order).withColumn(name, F.spark_partition_id()).checkpoint()
 
 
 def _cumulative_by_range(
     df: DataFrame, group: list[str], value_col: str, count_col: str, out_col: str, b: int
 ) -> DataFrame:
-    """Running sums for any orderable value (text included) by range partitioning.
+    """Running sums by range partitioning.
 
     Range partitioning on (group, value) gives partitions whose ids increase
     with the key, so a partition id is a bucket in key order; each bucket's
-    offset comes from a small table of bucket totals.
+    offset comes from a small table of bucket totals. The buckets are stored, since
+    ranges found a second time could differ.
     """
-    x = df.repartitionByRange(b, *[F.col(g) for g in group], F.col(value_col)).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
+    x = stored_ranges(df, b, [*group, value_col], "_bucket")
     totals = x.groupBy(*group, "_bucket").agg(F.sum(count_col).alias("_total"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
@@ -79,28 +81,11 @@ def cumulative_counts(
         df = df.withColumn(_ONE, F.lit(0))
         group = [_ONE]
     b = _buckets(df, buckets)
-    numeric = isinstance(df.schema[value_col].dataType, _ORDERED_NUMBERS)
-    if b > 1 and not numeric:
+    if b > 1:
         out = _cumulative_by_range(df, group, value_col, count_col, out_col, b)
-        return out.drop(_ONE) if added else out
-    if b <= 1:
+    else:
         w = Window.partitionBy(*group).orderBy(value_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         out = df.withColumn(out_col, F.sum(count_col).over(w))
-    else:
-        probs = [i / b for i in range(1, b)]
-        cuts = df.groupBy(*group).agg(F.percentile_approx(value_col, probs, 10000).alias("_cuts"))
-        x = df.join(cuts, on=group, how="inner")
-        x = x.withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value_col)))).drop("_cuts")
-        totals = x.groupBy(*group, "_bucket").agg(F.sum(count_col).alias("_total"))
-        before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(*group, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-        x = x.join(offsets, on=[*group, "_bucket"], how="inner")
-        w = (
-            Window.partitionBy(*group, "_bucket")
-            .orderBy(value_col)
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        out = x.withColumn(out_col, F.col("_offset") + F.sum(count_col).over(w)).drop("_bucket", "_offset")
     return out.drop(_ONE) if added else out
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import count_if, is_floating, missing
-from tablesmith.operators.ranks import auto_buckets
+from tablesmith.operators.ranks import auto_buckets, stored_ranges
 
 
 @dataclass(frozen=True)
@@ -127,8 +127,7 @@ def _order_bucket(df: DataFrame, order_cols: Sequence[str], buckets: int) -> Dat
     """Add ``_bk``, a bucket id whose order agrees with ``order_cols``.
 
     Stored order (``_file``, ``_pos``) is cut into fixed runs of positions;
-    any other order is cut at approximate quantiles of its first column, so
-    rows tied on that column share a bucket.
+    any other order is range-partitioned, so tied rows share a bucket.
     """
     first = order_cols[0]
     if first == "_file" and len(order_cols) > 1:
@@ -136,10 +135,7 @@ def _order_bucket(df: DataFrame, order_cols: Sequence[str], buckets: int) -> Dat
         return df.withColumn("_bk", F.struct(F.col("_file").alias("f"), F.floor(F.col(order_cols[1]) / run).alias("r")))
     if buckets <= 1:
         return df.withColumn("_bk", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(first, probs, 10000).alias("_cuts")).first()["_cuts"]
-    arr = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array().cast(f"array<{df.schema[first].dataType.simpleString()}>")
-    return df.withColumn("_bk", F.size(F.filter(arr, lambda c: c < F.col(first))))
+    return stored_ranges(df, buckets, order_cols, "_bk")
 
 
 def descents(df: DataFrame, column: str, order_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
@@ -169,7 +165,7 @@ def descents(df: DataFrame, column: str, order_cols: Sequence[str], buckets: int
 
 
 def check_monotonic(df: DataFrame, column: str, order_cols: Sequence[str], name: str = "increasing") -> DataFrame:
-    x = descents(df, column, order_cols)
+    x = descents(df.select(*{column, *order_cols}), column, order_cols)
     return x.agg(
         F.lit(name).alias("rule"),
         F.lit(column).alias("column_name"),

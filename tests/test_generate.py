@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,47 @@ def test_patient_monitoring_keys(spark):
     df = G.patient_monitoring(pts, 42, hours=2)
     assert df.count() == 3 * 24
     assert df.select("patient_id", "timestamp").distinct().count() == 3 * 24
+
+
+def _steps(df, step):
+    got = [r[0] for r in df.select("timestamp").orderBy("timestamp").collect()]
+    assert got == [dt.datetime(2025, 1, 1) + i * step for i in range(len(got))]
+
+
+def test_grid_series(spark):
+    df = G.grid_series(spark, 20_000, 42)
+    _steps(df, dt.timedelta(hours=1))
+    x = df.orderBy("timestamp").toPandas()
+    i = np.arange(len(x))
+    base = (1000 + 500 * np.sin(2 * np.pi * i / 24)) * (1 + 0.3 * np.sin(2 * np.pi * i / 8760))
+    rest = (x["power_demand_mw"] - base)[base > 500]
+    assert x["power_demand_mw"].min() >= 100 and (rest > 125).mean() == pytest.approx(0.03 * 0.93 + 0.006, abs=0.006)
+    assert rest.between(-150, 150).mean() > 0.95 and (x["power_generation_mw"] / x["power_demand_mw"]).between(1.05, 1.15).all()
+    assert x["frequency_hz"].std() == pytest.approx(0.1, rel=0.03) and x["voltage_kv"].mean() == pytest.approx(400, abs=0.2)
+    assert x["efficiency_percent"].between(85, 95).all() and x["carbon_intensity_g_kwh"].between(200, 400).all()
+    assert x["station_id"].value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(["GRID_A", "GRID_B", "GRID_C"], 1 / 3), abs=0.015)
+
+
+def test_vitals_series(spark):
+    df = G.vitals_series(spark, 20_000, 42)
+    _steps(df, dt.timedelta(minutes=5))
+    x = df.toPandas()
+    assert set(x["patient_id"]) == {f"P{i:04d}" for i in range(1, 101)} and x["heart_rate_bpm"].between(50, 180).all()
+    slope = np.polyfit(x["heart_rate_bpm"], x["systolic_bp_mmhg"], 1)[0]
+    assert slope == pytest.approx(0.3, abs=0.02) and x["diastolic_bp_mmhg"].mean() / x["systolic_bp_mmhg"].mean() == pytest.approx(0.67, abs=0.005)
+    assert x["oxygen_saturation_percent"].between(95, 100).all() and x["alert_triggered"].mean() == pytest.approx(0.02, abs=0.005)
+    assert x["activity_level"].value_counts(normalize=True).to_dict() == pytest.approx({"rest": 0.6, "light": 0.25, "moderate": 0.1, "high": 0.05}, abs=0.015)
+
+
+def test_sensor_series_and_points(spark):
+    df = G.sensor_series(spark, 10_000, 42)
+    _steps(df, dt.timedelta(hours=1))
+    x = df.orderBy("timestamp").toPandas()
+    i = np.arange(len(x))
+    rest = x["value"] - (100 + 20 * i / (len(x) - 1) + 10 * np.sin(2 * np.pi * i / 24))
+    assert rest.abs().max() < 0.6 and rest.std() == pytest.approx(0.1, rel=0.03)
+    assert x["quality"].value_counts(normalize=True).to_dict() == pytest.approx({"good": 0.8, "fair": 0.15, "poor": 0.05}, abs=0.015)
+    p = G.points(spark, 12_000, 42).toPandas()
+    assert sorted(p["location_id"])[0] == "LOC_0001" and p["location_id"].is_unique and p["elevation"].between(0, 1000).all()
+    assert np.histogram(p["latitude"], 6, (-90, 90))[0] / len(p) == pytest.approx([1 / 6] * 6, abs=0.015)
+    assert p["longitude"].between(-180, 180).all() and p["category"].eq("urban").mean() == pytest.approx(0.5, abs=0.02)
