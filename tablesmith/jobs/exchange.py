@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.jobs.privacy import PRODUCTION_COLUMNS
+from tablesmith.operators import privacy as pv
 from tablesmith.operators.evaluate import CANDIDATE, statistical_scores
-from tablesmith.operators.privacy import drop_copied_records
 from tablesmith.sources import catalog as cat
 from tablesmith.sources import files
 from tablesmith.sources.tables import new_output_dir, read_table, write_and_read
@@ -56,7 +56,7 @@ def search_datasets(spark: SparkSession, root: str) -> DataFrame:
 def publish_best_candidate(spark: SparkSession, root: str) -> DataFrame:
     """The candidate that looks most like the real table once copied rows are gone, published without them."""
     real, store = read_table(spark, root, "mine_production"), new_output_dir(spark, "publish_best_candidate")
-    cleaned = drop_copied_records(real, read_table(spark, root, "synthetic_production"), PRODUCTION_COLUMNS)
+    cleaned = pv.drop_copied_records(real, read_table(spark, root, "synthetic_production"), PRODUCTION_COLUMNS)
     cleaned = write_and_read(cleaned.select(CANDIDATE, *PRODUCTION_COLUMNS), os.path.join(store, "cleaned"))
     best = statistical_scores(real, cleaned).orderBy(F.desc("statistical"), CANDIDATE).select(CANDIDATE).first()
     rows = cleaned.where(F.col(CANDIDATE) == (best[0] if best else None))

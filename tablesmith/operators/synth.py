@@ -295,6 +295,11 @@ def with_ranks(df: DataFrame, model: CopulaModel, seed: int, key: Sequence[Colum
     return _with_ranks(df, model.columns, model.grids, model.intervals, seed, key)
 
 
+def _correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows that hold both values; null if one of them never changes."""
+    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+
+
 def copula_fit(
     df: DataFrame,
     seed: int = 42,
@@ -341,7 +346,7 @@ def copula_fit(
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
     corr = np.eye(k)
     if pairs:
-        got = ranked.agg(*[F.corr(f"_u_{names[i]}", f"_u_{names[j]}").alias(f"c{i}_{j}") for i, j in pairs]).first()
+        got = ranked.agg(*[_correlation(F.col(f"_u_{names[i]}"), F.col(f"_u_{names[j]}")).alias(f"c{i}_{j}") for i, j in pairs]).first()
         for i, j in pairs:
             v = got[f"c{i}_{j}"]
             corr[i, j] = corr[j, i] = 0.0 if v is None or math.isnan(v) else 2.0 * math.sin(math.pi * v / 6.0)
