@@ -94,6 +94,15 @@ def test_conditional_keeps_a_segment_with_gaps_in_every_row(spark, bimodal):
     assert got[1] == pytest.approx(8, abs=0.5) and got[2] == pytest.approx(-70)
 
 
+def test_conditional_fits_many_segments_at_once(spark):
+    x = D.normal(0, 1, 1, "x", ["id"])
+    df = spark.range(12_000).select(F.format_string("s%04d", F.col("id") % 3000).alias("segment"), x.alias("x"), (F.col("id") % 3000 + 3 * x).alias("y"))
+    out = sy.conditional_synthesis(df, 12_000, 3, "segment")
+    inner = out.withColumn("own", F.col("y") - F.substring("segment", 2, 4).cast("int"))
+    assert out.groupBy("segment").count().where("count = 4").count() == 3000 and _corr(inner, "x", "own") > 0.99
+    assert "FlatMapGroupsInPandas" not in out._jdf.queryExecution().toString()  # one call for each segment takes hours for millions
+
+
 def test_mixture_separates_modes(spark, bimodal):
     model = lr.mixture_fit(bimodal.select("x", "y"), 3, 5)
     out = lr.mixture_sample(model, spark, 6000, 5)
