@@ -78,6 +78,15 @@ def test_trees_add_credentials_and_leave_other_numbers(spark):
         assert r.spans.startswith(",".join(_plain(texts[r.doc_id])))
 
 
+def test_trees_learn_from_every_document(spark):
+    """Credentials count even if only a few of thousands of documents name one."""
+    ids = [r.id for r in spark.range(4400).selectExpr("id", "xxhash64(id) as h").orderBy("h", "id").collect()]
+    texts = ["part 0123456789abcdef0123456789abcdef"] * 4400
+    for i in ids[4100:]:
+        texts[i] = 'token = "0123456789abcdef0123456789abcdef"'
+    assert fit_spans(documents(spark, texts)).needed.keys() == {"secret"}
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a@b.c", None, None, None), (1, None, None, None, None), (1, "a@b.c", None, None, None), (1, "a@b.c", None, None, None)], DOCUMENTS)
     model = fit_spans(docs)
