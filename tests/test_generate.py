@@ -111,6 +111,12 @@ def test_vitals_series(spark):
     assert x["activity_level"].value_counts(normalize=True).to_dict() == pytest.approx({"rest": 0.6, "light": 0.25, "moderate": 0.1, "high": 0.05}, abs=0.015)
 
 
+def test_patient_monitoring_uses_many_tasks(spark):
+    """A short list of ids must not leave all their readings to one task."""
+    df = G.patient_monitoring(spark.range(200).selectExpr("cast(id as string) as patient_id"), 42)
+    assert df.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism // 2
+
+
 def test_sensor_series_and_points(spark):
     df = G.sensor_series(spark, 10_000, 42)
     _steps(df, dt.timedelta(hours=1))
