@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators import evaluate as ev
 from tablesmith.operators import privacy as pv
-from tablesmith.operators.ranks import cumulative_counts, exact_quantile
+from tablesmith.operators.ranks import auto_buckets, cumulative_counts, exact_quantile
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,13 @@ def test_bucketed_running_sums_equal_one_window(spark):
     )
 
 
+def test_running_sums_over_several_buckets_use_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert auto_buckets(spark.range(10), rows_per_bucket=10) == 1
+    assert auto_buckets(spark.range(11), rows_per_bucket=10) == cores
+    assert auto_buckets(spark.range(10 * cores), spark.range(1), rows_per_bucket=10) == cores + 1
+
+
 def test_exact_quantile_matches_numpy(spark):
     vals = [float(v) for v in np.random.default_rng(2).normal(size=501)] + [1.0] * 40
     df = spark.createDataFrame([(v,) for v in vals], "v double")
